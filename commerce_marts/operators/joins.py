@@ -1,0 +1,19 @@
+"""Joins whose small side is broadcast only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension broadcast to every executor. Above it the join stays a shuffle join
+# (sort-merge, with AQE free to re-plan and to split skewed partitions).
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else return it as is.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large input.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
