@@ -7,6 +7,8 @@ over the raw tables below a base path.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,47 +60,57 @@ CONTRACTS: dict[str, T.StructType] = {
 ENFORCED_CONTRACTS = tuple(CONTRACTS)
 
 
-def stage_customer_pii(raw: DataFrame) -> DataFrame:
+# Prefix of raw columns carried through a model next to its output (used by fused checks).
+RAW_PREFIX = "__raw__"
+
+
+def _select(raw: DataFrame, cols: list, carry: Sequence[str]) -> DataFrame:
+    """Project the model's columns, optionally carrying raw columns under ``RAW_PREFIX``
+    so raw and staged checks can share one scan."""
+    return raw.select(*cols, *[F.col(c).alias(RAW_PREFIX + c) for c in carry])
+
+
+def stage_customer_pii(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Trim every text field, lower-case emails; ``customer_id`` untouched."""
     cols = [F.col("customer_id")]
     for c in _PII_TEXT:
         expr = lower_trimmed(F.col(c)) if c == "email" else trim_text(F.col(c))
         cols.append(expr.alias(c))
-    return raw.select(*cols)
+    return _select(raw, cols, carry)
 
 
-def stage_order(raw: DataFrame) -> DataFrame:
+def stage_order(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Ids and status as given; the five order times as timestamps."""
-    return raw.select("order_id", "customer_id", "order_status",
-                      *[cast_timestamp(F.col(c)).alias(c) for c in _ORDER_TIMES])
+    return _select(raw, ["order_id", "customer_id", "order_status",
+                         *[cast_timestamp(F.col(c)).alias(c) for c in _ORDER_TIMES]], carry)
 
 
-def stage_order_items(raw: DataFrame) -> DataFrame:
+def stage_order_items(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Surrogate item key from (order_id, order_item_id); money as decimal(38,9)."""
-    return raw.select(
+    return _select(raw, [
         surrogate_key("order_id", "order_item_id").alias("order_item_sk"),
         "order_id", F.col("order_item_id").cast("bigint").alias("order_item_id"),
         "product_id", "seller_id",
         cast_timestamp(F.col("shipping_limit_date")).alias("shipping_limit_date"),
         cast_money(F.col("price")).alias("price"),
         cast_money(F.col("freight_value")).alias("freight_value"),
-    )
+    ], carry)
 
 
-def stage_order_payments(raw: DataFrame) -> DataFrame:
+def stage_order_payments(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Surrogate payment key from (order_id, payment_sequential); value as decimal(38,9)."""
-    return raw.select(
+    return _select(raw, [
         surrogate_key("order_id", "payment_sequential").alias("payment_sk"),
         "order_id", F.col("payment_sequential").cast("bigint").alias("payment_sequential"),
         "payment_type",
         F.col("payment_installments").cast("bigint").alias("payment_installments"),
         cast_money(F.col("payment_value")).alias("payment_value"),
-    )
+    ], carry)
 
 
-def stage_order_reviews(raw: DataFrame) -> DataFrame:
+def stage_order_reviews(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Integer score; 'NaN' text to NULL; line feeds in the message (only) to spaces."""
-    return raw.select(
+    return _select(raw, [
         "review_id", "order_id",
         cast_int(F.col("review_score")).alias("review_score"),
         sentinel_to_null(F.col("review_comment_title")).alias("review_comment_title"),
@@ -106,12 +118,12 @@ def stage_order_reviews(raw: DataFrame) -> DataFrame:
         .alias("review_comment_message"),
         cast_timestamp(F.col("review_creation_date")).alias("review_creation_date"),
         cast_timestamp(F.col("review_answer_timestamp")).alias("review_answer_timestamp"),
-    )
+    ], carry)
 
 
-def stage_products(raw: DataFrame) -> DataFrame:
+def stage_products(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Rename the misspelt 'lenght' columns, default a missing category to 'unknown'."""
-    return raw.select(
+    return _select(raw, [
         "product_id",
         fill_default(F.col("product_category_name")).alias("category_name"),
         cast_int(F.col("product_name_lenght")).alias("name_length"),
@@ -121,41 +133,41 @@ def stage_products(raw: DataFrame) -> DataFrame:
         cast_double(F.col("product_length_cm")).alias("length_cm"),
         cast_double(F.col("product_height_cm")).alias("height_cm"),
         cast_double(F.col("product_width_cm")).alias("width_cm"),
-    )
+    ], carry)
 
 
-def stage_sellers(raw: DataFrame) -> DataFrame:
+def stage_sellers(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Zip as unpadded text; city folded (trim, no accents, lower); state trimmed upper."""
-    return raw.select(
+    return _select(raw, [
         "seller_id",
         cast_zip(F.col("seller_zip_code_prefix")).alias("seller_zip_code_prefix"),
         fold_accents(F.col("seller_city")).alias("seller_city"),
         upper_trimmed(F.col("seller_state")).alias("seller_state"),
-    )
+    ], carry)
 
 
-def stage_geolocation(raw: DataFrame) -> DataFrame:
+def stage_geolocation(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Zip as text, coordinates as doubles, city and state cleaned as for sellers.
     No de-duplication: a zip keeps all of its rows."""
-    return raw.select(
+    return _select(raw, [
         cast_zip(F.col("geolocation_zip_code_prefix")).alias("geolocation_zip_code_prefix"),
         cast_double(F.col("geolocation_lat")).alias("latitude"),
         cast_double(F.col("geolocation_lng")).alias("longitude"),
         fold_accents(F.col("geolocation_city")).alias("city"),
         upper_trimmed(F.col("geolocation_state")).alias("state"),
-    )
+    ], carry)
 
 
-def stage_product_category_translation(raw: DataFrame) -> DataFrame:
-    return raw.select("product_category_name",
-                      F.col("product_category_name_english").alias("category_name_english"))
+def stage_product_category_translation(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    return _select(raw, ["product_category_name",
+                      F.col("product_category_name_english").alias("category_name_english")], carry)
 
 
-def stage_exchange_rates(raw: DataFrame) -> DataFrame:
+def stage_exchange_rates(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed and reordered: date, exchange_rate, source_currency, target_currency."""
-    return raw.select(F.col("date").cast("date").alias("date"),
+    return _select(raw, [F.col("date").cast("date").alias("date"),
                       cast_double(F.col("exchange_rate")).alias("exchange_rate"),
-                      "source_currency", "target_currency")
+                      "source_currency", "target_currency"], carry)
 
 
 # Staging model name -> (raw table, model function).
