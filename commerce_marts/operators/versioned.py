@@ -29,10 +29,13 @@ class VersionedTable:
     def version_path(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
 
-    def latest_version(self) -> int | None:
+    def latest_version(self, before: int | None = None) -> int | None:
+        """Highest published version, or the highest below ``before`` when given."""
         try:
-            row = (self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{self._manifest}/*")
-                   .agg(F.max("version").alias("v")).collect()[0])
+            entries = self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{self._manifest}/*")
+            if before is not None:
+                entries = entries.where(F.col("version") < before)
+            row = entries.agg(F.max("version").alias("v")).collect()[0]
         except AnalysisException:
             return None
         return None if row["v"] is None else int(row["v"])
