@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from commerce_marts.functions.privacy import (city_level_address, format_address,
                                               generalize_address, hash_pii, mask_constant)
@@ -17,13 +18,16 @@ from commerce_marts.operators.components import connected_components
 from commerce_marts.operators.dedup import dedup_keep_first
 from commerce_marts.operators.joins import broadcast_if_small
 from commerce_marts.plans.staging import stage_customer_pii
+from commerce_marts.session import job_output
 from commerce_marts.sources.catalog import publish_restricted, publish_table
+from commerce_marts.sources.csv import csv_export, csv_load_declared
 from commerce_marts.sources.tables import read_ordered, read_table
 
 ANONYMIZED_COLUMNS = ("customer_id", "email_id", "phone_id", "customer_name", "city_state_zip",
                       "original_city", "original_state")
 CLEAR_COLUMNS = ("customer_id", "real_name", "email", "phone_number", "home_address",
                  "original_city", "original_state")
+PII_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CLEAR_COLUMNS])
 
 
 def customer_security(staged_pii: DataFrame, salt: str | None = None) -> DataFrame:
@@ -241,3 +245,17 @@ def synthetic_pii(customers: DataFrame, first_geo: DataFrame | None = None,
         F.col("customer_city").alias("original_city"),
         F.col("customer_state").alias("original_state"),
     )
+
+
+def customer_pii_preparation(spark: SparkSession, base: str, seed: int = 0,
+                             path: str | None = None) -> DataFrame:
+    """Stand-in PII for every customer record, written as UTF-8 CSV with a header.
+
+    Returns the rows read back from the written files.
+    """
+    customers = read_table(spark, base, "customer_places").select(
+        "customer_id", "customer_zip_code_prefix", "customer_city", "customer_state")
+    prepared = synthetic_pii(customers, geolocation_first_per_zip(spark, base), seed)
+    path = path or job_output(spark, "customer_pii_preparation", base)
+    csv_export(prepared, path)
+    return csv_load_declared(spark, path, PII_SCHEMA)
