@@ -17,7 +17,7 @@ from commerce_marts.functions.text import fold_accents
 from commerce_marts.operators.components import connected_components
 from commerce_marts.operators.dedup import dedup_keep_first
 from commerce_marts.operators.joins import broadcast_if_small
-from commerce_marts.plans.staging import stage_customer_pii
+from commerce_marts.plans.staging import TRIM_SQL, stage_customer_pii, staging_ctes
 from commerce_marts.session import job_output
 from commerce_marts.sources.catalog import publish_restricted, publish_table
 from commerce_marts.sources.csv import csv_export, csv_load_declared
@@ -259,3 +259,64 @@ def customer_pii_preparation(spark: SparkSession, base: str, seed: int = 0,
     path = path or job_output(spark, "customer_pii_preparation", base)
     csv_export(prepared, path)
     return csv_load_declared(spark, path, PII_SCHEMA)
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views.
+_SECURITY_SQL = (
+    "SELECT *, sha256(email) AS email_hash, sha256(phone_number) AS phone_number_hash, "
+    "'*****' AS real_name_masked, "
+    "CASE WHEN contains(home_address, ',') THEN "
+    + TRIM_SQL.format("regexp_extract(home_address, ',([^\\n]*)', 1)")
+    + " END AS home_address_generalized FROM stg_customer_pii")
+
+INT_CUSTOMER_SECURITY_SQL = (staging_ctes("stg_customer_pii")
+                             + f", sec AS ({_SECURITY_SQL}) SELECT * FROM sec")
+
+DIM_CUSTOMERS_ANONYMIZED_SQL = (
+    staging_ctes("stg_customer_pii") + f", sec AS ({_SECURITY_SQL}) "
+    "SELECT customer_id, email_hash AS email_id, phone_number_hash AS phone_id, "
+    "real_name_masked AS customer_name, home_address_generalized AS city_state_zip, "
+    "original_city, original_state FROM sec")
+
+DIM_CUSTOMERS_CRM_SQL = staging_ctes("stg_customer_pii") + " SELECT * FROM stg_customer_pii"
+
+ADDRESS_CITY_LEVEL_SQL = (
+    staging_ctes("stg_customer_pii")
+    + ", bare AS (SELECT customer_id, string_split(regexp_replace(home_address, "
+      "' \\(Lat: [^()]*, Lng: [^()]*\\)$', ''), ',') AS parts FROM stg_customer_pii) "
+      "SELECT customer_id, CASE WHEN len(parts) >= 3 THEN "
+    + TRIM_SQL.format("array_to_string(list_slice(parts, len(parts) - 1, len(parts)), ',')")
+    + " END AS city_state_zip FROM bare")
+
+SHARED_EMAIL_HASH_GROUPS_SQL = (
+    staging_ctes("stg_customer_pii")
+    + " SELECT sha256(email) AS email_hash, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers "
+      "FROM stg_customer_pii WHERE email IS NOT NULL GROUP BY 1 "
+      "HAVING count(DISTINCT customer_id) >= 2")
+
+CUSTOMER_IDENTITY_GROUPS_SQL = (
+    staging_ctes("stg_customer_pii").replace("WITH ", "WITH RECURSIVE ", 1)
+    + ", holders AS (SELECT DISTINCT customer_id, 'e:' || sha256(email) AS h FROM stg_customer_pii "
+      "WHERE email IS NOT NULL AND customer_id IS NOT NULL UNION SELECT DISTINCT customer_id, "
+      "'p:' || sha256(phone_number) FROM stg_customer_pii "
+      "WHERE phone_number IS NOT NULL AND customer_id IS NOT NULL), "
+      "links AS (SELECT DISTINCT a.customer_id AS u, b.customer_id AS v FROM holders a "
+      "JOIN holders b ON a.h = b.h), "
+      "nodes AS (SELECT DISTINCT customer_id FROM stg_customer_pii WHERE customer_id IS NOT NULL), "
+      "reach(u, v) AS (SELECT customer_id, customer_id FROM nodes "
+      "UNION SELECT r.u, l.v FROM reach r JOIN links l ON r.v = l.u) "
+      "SELECT u AS customer_id, min(v) AS group_id, CAST(count(DISTINCT v) AS BIGINT) AS group_size "
+      "FROM reach GROUP BY u")
+
+PII_LEAK_SCAN_SQL = (
+    staging_ctes("stg_customer_pii") + f", sec AS ({_SECURITY_SQL}), "
+    "clear AS (SELECT customer_id, 'name' AS kind, lower(real_name) AS value FROM stg_customer_pii "
+    "UNION ALL SELECT customer_id, 'email', lower(email) FROM stg_customer_pii "
+    "UNION ALL SELECT customer_id, 'phone', lower(phone_number) FROM stg_customer_pii), "
+    "published AS (SELECT customer_id, 'email_id' AS column_name, lower(email_hash) AS value FROM sec "
+    "UNION ALL SELECT customer_id, 'phone_id', lower(phone_number_hash) FROM sec "
+    "UNION ALL SELECT customer_id, 'customer_name', lower(real_name_masked) FROM sec "
+    "UNION ALL SELECT customer_id, 'city_state_zip', lower(home_address_generalized) FROM sec) "
+    "SELECT DISTINCT p.customer_id, p.column_name, c.kind FROM published p JOIN clear c "
+    "ON p.customer_id = c.customer_id AND p.value = c.value "
+    "WHERE c.value IS NOT NULL AND c.value <> ''")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from commerce_marts.operators.joins import broadcast_if_small
 from commerce_marts.plans import facts
 from commerce_marts.plans.customers import geolocation_first_per_zip
-from commerce_marts.plans.staging import stage_geolocation, stage_sellers
+from commerce_marts.plans.staging import stage_geolocation, stage_sellers, staging_ctes
 from commerce_marts.sources.tables import read_table
 
 # Bounding box of the country's territory, bounds included.
@@ -91,3 +91,20 @@ def seller_customer_distance(spark: SparkSession, base: str) -> DataFrame:
         "order_id", "order_item_id", "seller_id", "customer_id",
         haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
         .alias("distance_km"), "freight_value")
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views.
+GEOLOCATION_COORDINATE_OUTLIERS_SQL = (
+    "SELECT geolocation_zip_code_prefix, CAST(count(*) FILTER (WHERE NOT ("
+    f"geolocation_lat BETWEEN {LAT_MIN} AND {LAT_MAX} AND geolocation_lng BETWEEN {LNG_MIN} AND "
+    f"{LNG_MAX})) AS BIGINT) AS outlier_rows, CAST(count(*) AS BIGINT) AS total_rows "
+    "FROM geolocation GROUP BY 1 HAVING outlier_rows > 0")
+
+SELLER_CITY_GEO_MISMATCH_SQL = (
+    staging_ctes("stg_sellers", "stg_geolocation")
+    + ", checked AS (SELECT s.*, EXISTS (SELECT 1 FROM stg_geolocation g WHERE "
+      "g.geolocation_zip_code_prefix = s.seller_zip_code_prefix AND g.city = s.seller_city) "
+      "AS city_found, EXISTS (SELECT 1 FROM stg_geolocation g WHERE g.geolocation_zip_code_prefix "
+      "= s.seller_zip_code_prefix AND g.state = s.seller_state) AS state_found FROM stg_sellers s "
+      "WHERE EXISTS (SELECT 1 FROM stg_geolocation g WHERE g.geolocation_zip_code_prefix = "
+      "s.seller_zip_code_prefix)) SELECT * FROM checked WHERE NOT city_found OR NOT state_found")

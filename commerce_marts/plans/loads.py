@@ -89,3 +89,12 @@ def load_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows and distinct non-NULL keys per raw table."""
     parts = [table_load_counts(read_table(spark, base, t), t, keys) for t, keys in LOAD_KEYS]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views.
+LOAD_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST((SELECT count(*) FROM (SELECT DISTINCT {', '.join(keys)} FROM {t} WHERE "
+    + " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    + f")) AS BIGINT) AS distinct_keys FROM {t}"
+    for t, keys in LOAD_KEYS)

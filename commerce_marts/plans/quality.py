@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from commerce_marts.plans.staging import CONTRACTS, MODELS, RAW_PREFIX
+from commerce_marts.plans.staging import CONTRACTS, MODELS, RAW_PREFIX, staging_ctes
 from commerce_marts.sources.tables import read_table
 
 # Accepted values of the declared tests.
@@ -413,3 +413,85 @@ def contract_rows(frames: TestFrames) -> list[tuple]:
 def schema_contract_report(spark: SparkSession, base: str) -> DataFrame:
     """Schema of each contract-enforced model against its contract, ignoring order."""
     return spark.createDataFrame(contract_rows(TestFrames(spark, base)), CONTRACT_REPORT_SCHEMA)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the reports, over the raw tables registered as views, with the
+# staging models defined as CTEs.
+
+
+def _sql_literal(v) -> str:
+    return f"'{v}'" if isinstance(v, str) else str(v)
+
+
+def _test_failures_sql(t: DataTest) -> str:
+    frame, col = t.table_name, t.column_name
+    if t.check_name == "not_null":
+        return f"SELECT count(*) FILTER (WHERE {col} IS NULL) FROM {frame}"
+    if t.check_name == "unique":
+        return (f"SELECT count(*) FROM (SELECT {col} FROM {frame} WHERE {col} IS NOT NULL "
+                f"GROUP BY {col} HAVING count(*) > 1)")
+    if t.check_name == "accepted_values":
+        values = ", ".join(_sql_literal(v) for v in t.accepted)
+        return (f"SELECT count(DISTINCT {col}) FROM {frame} WHERE {col} IS NOT NULL "
+                f"AND {col} NOT IN ({values})")
+    parent, pcol = t.parent
+    return (f"SELECT count(*) FROM {frame} c WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col})")
+
+
+_ALL_STAGING = staging_ctes(*MODELS)
+
+
+def _report_sql(tests: Sequence[DataTest]) -> str:
+    parts = [f"SELECT '{t.table_name}' AS table_name, '{t.column_name}' AS column_name, "
+             f"'{t.check_name}' AS check_name, CAST(({_test_failures_sql(t)}) AS BIGINT) AS failures"
+             for t in tests]
+    return (_ALL_STAGING + ", report AS (" + " UNION ALL ".join(parts) + ") "
+            "SELECT table_name, column_name, check_name, failures, failures = 0 AS passed FROM report")
+
+
+QUALITY_REPORT_SQL = _report_sql(TESTS)
+
+NOT_NULL_FAILURES_SQL = _ALL_STAGING + " " + " UNION ALL ".join(
+    f"SELECT '{t.table_name}' AS table_name, '{t.column_name}' AS column_name, "
+    f"CAST(({_test_failures_sql(t)}) AS BIGINT) AS null_rows"
+    for t in TESTS if t.check_name == "not_null")
+
+DUPLICATE_KEY_VALUES_SQL = _ALL_STAGING + " " + " UNION ALL ".join(
+    f"SELECT '{t.table_name}' AS table_name, '{t.column_name}' AS column_name, "
+    f"CAST({t.column_name} AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS occurrences "
+    f"FROM {t.table_name} WHERE {t.column_name} IS NOT NULL GROUP BY {t.column_name} "
+    f"HAVING count(*) > 1"
+    for t in TESTS if t.check_name == "unique")
+
+UNACCEPTED_VALUES_SQL = _ALL_STAGING + " " + " UNION ALL ".join(
+    f"SELECT '{t.table_name}' AS table_name, '{t.column_name}' AS column_name, "
+    f"CAST({t.column_name} AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS rows "
+    f"FROM {t.table_name} WHERE {t.column_name} IS NOT NULL AND {t.column_name} NOT IN "
+    f"({', '.join(_sql_literal(v) for v in t.accepted)}) GROUP BY {t.column_name}"
+    for t in TESTS if t.check_name == "accepted_values")
+
+ORPHAN_CHILD_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{t.table_name}' AS child_table, '{t.column_name}' AS child_column, "
+    f"CAST(c.{t.column_name} AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS rows "
+    f"FROM {t.table_name} c WHERE c.{t.column_name} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {t.parent[0]} p WHERE p.{t.parent[1]} = c.{t.column_name}) "
+    f"GROUP BY c.{t.column_name}"
+    for t in TESTS if t.check_name == "relationships")
+
+PRIMARY_KEY_REPORT_SQL = _ALL_STAGING + ", keyed AS (" + " UNION ALL ".join(
+    f"SELECT '{m}' AS model_name, '{k}' AS key_column, "
+    f"CAST((SELECT count(*) FROM {m} WHERE {k} IS NULL) AS BIGINT) AS null_rows, "
+    f"CAST((SELECT count(*) FROM (SELECT {k} FROM {m} WHERE {k} IS NOT NULL GROUP BY {k} "
+    f"HAVING count(*) > 1)) AS BIGINT) AS duplicate_values, "
+    f"CAST((SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {m} WHERE {k} IS NOT NULL "
+    f"GROUP BY {k} HAVING count(*) > 1)) AS BIGINT) AS duplicate_rows"
+    for m, k in PRIMARY_KEYS) + ") SELECT *, null_rows = 0 AND duplicate_values = 0 AND " \
+    "duplicate_rows = 0 AS passed FROM keyed"
+
+FOREIGN_KEY_REPORT_SQL = _ALL_STAGING + ", fk AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS child_model, '{cc}' AS child_column, '{p}' AS parent_model, "
+    f"'{pc}' AS parent_column, CAST((SELECT count(*) FROM {c} x WHERE x.{cc} IS NOT NULL AND "
+    f"NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pc} = x.{cc})) AS BIGINT) AS orphan_rows"
+    for c, cc, p, pc in FOREIGN_KEYS) + ") SELECT *, orphan_rows = 0 AS passed FROM fk"

@@ -220,3 +220,86 @@ def rate_history_gaps(spark: SparkSession, base: str) -> DataFrame:
     weekday = F.dayofweek("day").between(2, 6)
     return (marked.where(weekday & F.col("has_rate").isNull())
             .select(F.col("day").alias("date"), "previous_date", "next_date"))
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views.
+_FLAT_CTE = (
+    "flat AS (SELECT r.request_id, r.run_date, r.start_date, r.end_date, "
+    "TRY_CAST(k AS DATE) AS date, r.source_currency, r.target_currency, "
+    "TRY_CAST(json_extract_string(r.body, '$.rates.\"' || k || '\".\"' || r.target_currency "
+    "|| '\"') AS DOUBLE) AS exchange_rate "
+    "FROM (SELECT * FROM rate_responses WHERE status = 200 AND json_valid(body) "
+    "AND json_type(body, '$.rates') = 'OBJECT') r, "
+    "unnest(json_keys(r.body, '$.rates')) AS t(k) WHERE TRY_CAST(k AS DATE) IS NOT NULL)")
+_HIST_CTE = ("hist AS (SELECT DISTINCT date, source_currency, target_currency, exchange_rate "
+             "FROM exchange_rates)")
+_LATEST_CTE = ("latest AS (SELECT date, exchange_rate, run_date, request_id FROM (SELECT *, "
+               "row_number() OVER (PARTITION BY date ORDER BY run_date DESC, request_id DESC) "
+               "AS rn FROM flat) WHERE rn = 1)")
+
+
+def _merged(batch_cte: str) -> str:
+    return (f"WITH {_FLAT_CTE}, {_HIST_CTE}, {batch_cte} "
+            "SELECT date, 'BRL' AS source_currency, 'USD' AS target_currency, exchange_rate "
+            "FROM batch UNION ALL SELECT * FROM hist WHERE date NOT IN (SELECT date FROM batch)")
+
+
+def _d(day: dt.date) -> str:
+    return f"DATE '{day.isoformat()}'"
+
+
+RATES_JSON_FLATTEN_SQL = (f"WITH {_FLAT_CTE} SELECT request_id, run_date, date, source_currency, "
+                          "target_currency, exchange_rate FROM flat")
+RATE_LATEST_PER_DATE_SQL = f"WITH {_FLAT_CTE}, {_LATEST_CTE} SELECT * FROM latest"
+RATE_BATCHES_UNION_SQL = (f"WITH {_FLAT_CTE} SELECT run_date, date, source_currency, "
+                          "target_currency, exchange_rate FROM flat")
+RATE_DATE_CHUNKS_SQL = (
+    "WITH ranges AS (SELECT start_date AS range_start, end_date AS range_end FROM rate_responses "
+    "UNION SELECT CAST(run_date - 7 AS DATE), run_date FROM rate_responses) "
+    "SELECT range_start, range_end, CAST(s AS DATE) AS chunk_start, "
+    "least(CAST(CAST(s AS DATE) + 90 AS DATE), range_end) AS chunk_end FROM ranges, "
+    "generate_series(range_start, range_end, INTERVAL 91 DAY) AS t(s) "
+    "WHERE range_start <= range_end")
+RATE_LOOKBACK_WINDOW_SQL = (
+    "SELECT date, source_currency, target_currency, exchange_rate FROM exchange_rates "
+    f"WHERE date BETWEEN {_d(DEFAULT_LOOKBACK_DATE - dt.timedelta(days=7))} "
+    f"AND {_d(DEFAULT_LOOKBACK_DATE)}")
+RATE_HISTORY_UPSERT_SQL = _merged(
+    f"{_LATEST_CTE}, batch AS (SELECT date, exchange_rate FROM latest)")
+RATE_HISTORY_REFRESH_SQL = _merged(
+    "batch AS (SELECT date, exchange_rate FROM (SELECT *, row_number() OVER (PARTITION BY date "
+    f"ORDER BY request_id DESC) AS rn FROM flat WHERE run_date = {_d(DEFAULT_REFRESH_DATE)} "
+    f"AND date BETWEEN {_d(DEFAULT_REFRESH_DATE - dt.timedelta(days=7))} "
+    f"AND {_d(DEFAULT_REFRESH_DATE)}) WHERE rn = 1)")
+RATE_HISTORY_BACKFILL_SQL = _merged(
+    f"chunks AS (SELECT CAST(s AS DATE) AS cs, least(CAST(CAST(s AS DATE) + 90 AS DATE), "
+    f"{_d(BACKFILL_END)}) AS ce FROM generate_series({_d(BACKFILL_START)}, {_d(BACKFILL_END)}, "
+    "INTERVAL 91 DAY) AS t(s)), "
+    "batch AS (SELECT date, exchange_rate FROM (SELECT f.*, row_number() OVER (PARTITION BY "
+    "f.date ORDER BY f.request_id DESC) AS rn FROM flat f JOIN chunks c ON f.start_date = c.cs "
+    f"AND f.end_date = c.ce WHERE f.run_date = {_d(BACKFILL_RUN_DATE)} "
+    "AND f.date BETWEEN f.start_date AND f.end_date) WHERE rn = 1)")
+RATE_HISTORY_CSV_EXPORT_SQL = (
+    f"WITH {_HIST_CTE} SELECT CAST(row_number() OVER (ORDER BY date) AS BIGINT) AS line_no, "
+    "date, source_currency, target_currency, exchange_rate FROM hist")
+RATE_REVISION_AUDIT_SQL = (
+    f"WITH {_FLAT_CTE}, {_HIST_CTE}, {_LATEST_CTE}, "
+    "vals AS (SELECT date, exchange_rate FROM flat UNION ALL SELECT date, exchange_rate FROM hist), "
+    "changed AS (SELECT date, CAST(count(DISTINCT exchange_rate) AS BIGINT) AS distinct_values, "
+    "min(exchange_rate) AS min_rate, max(exchange_rate) AS max_rate FROM vals "
+    "WHERE exchange_rate IS NOT NULL GROUP BY date HAVING count(DISTINCT exchange_rate) >= 2) "
+    "SELECT c.*, (SELECT max(h.exchange_rate) FROM hist h WHERE h.date = c.date) AS history_rate, "
+    "l.exchange_rate AS latest_rate FROM changed c LEFT JOIN latest l ON l.date = c.date")
+_DAYS_CTE = ("days AS (SELECT CAST(d AS DATE) AS day FROM generate_series("
+             "(SELECT min(date) FROM hist), (SELECT max(date) FROM hist), INTERVAL 1 DAY) AS t(d))")
+DAILY_RATE_CALENDAR_SQL = (
+    f"WITH {_HIST_CTE}, {_DAYS_CTE}, pts AS (SELECT date, max(exchange_rate) AS exchange_rate "
+    "FROM hist WHERE exchange_rate IS NOT NULL GROUP BY date) "
+    "SELECT d.day, p.exchange_rate, p.date AS rate_date, p.date IS DISTINCT FROM d.day AS carried "
+    "FROM days d ASOF LEFT JOIN pts p ON d.day >= p.date")
+RATE_HISTORY_GAPS_SQL = (
+    f"WITH {_HIST_CTE}, {_DAYS_CTE}, pub AS (SELECT DISTINCT date FROM hist "
+    "WHERE exchange_rate IS NOT NULL) "
+    "SELECT d.day AS date, (SELECT max(date) FROM pub WHERE pub.date < d.day) AS previous_date, "
+    "(SELECT min(date) FROM pub WHERE pub.date > d.day) AS next_date FROM days d "
+    "WHERE isodow(d.day) BETWEEN 1 AND 5 AND d.day NOT IN (SELECT date FROM pub)")

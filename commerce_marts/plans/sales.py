@@ -16,7 +16,9 @@ from commerce_marts.operators.asof import asof_lookup, carry_forward, day_span
 from commerce_marts.operators.joins import broadcast_if_small
 from commerce_marts.plans import facts
 from commerce_marts.plans.quality import ORDER_STATUSES
-from commerce_marts.plans.staging import stage_product_category_translation, stage_products
+from commerce_marts.plans import reference_sql as sql
+from commerce_marts.plans.staging import (TRIM_SQL, stage_product_category_translation,
+                                          stage_products)
 from commerce_marts.sources.tables import read_table
 
 
@@ -261,3 +263,155 @@ def order_payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return (joined.withColumn("difference", diff).where(F.abs(F.col("difference")) > 0.01)
             .select("order_id", "items_total", "paid_total", "difference", "item_rows",
                     "payment_rows"))
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views.
+_ORDERS = "orders AS (SELECT DISTINCT * FROM order_headers)"
+_PERSONS = "persons AS (SELECT DISTINCT customer_id, customer_unique_id FROM customer_places)"
+_POINTS = ("pts AS (SELECT date, max(exchange_rate) AS exchange_rate FROM exchange_rates "
+           "WHERE exchange_rate IS NOT NULL GROUP BY date)")
+_VALUES = (
+    f"{_ORDERS}, {sql.ITEM_TOTALS}, {_POINTS}, "
+    "valued AS (SELECT o.order_id, " + sql.utc_day("o.order_purchase_timestamp")
+    + " AS purchase_date, CAST(coalesce(t.items_brl, 0) AS DECIMAL(38,2)) AS items_brl "
+      "FROM orders o LEFT JOIN item_totals t ON t.order_id = o.order_id), "
+      "order_values AS (SELECT v.order_id, v.purchase_date, v.items_brl, p.date AS rate_date, "
+      "p.exchange_rate, CAST(ROUND(CAST(v.items_brl AS DECIMAL(18,2)) "
+      "* CAST(p.exchange_rate AS DECIMAL(18,9)), 2) AS DECIMAL(38,2)) AS value_usd "
+      "FROM valued v ASOF LEFT JOIN pts p ON v.purchase_date >= p.date)")
+
+ORDER_VALUE_USD_SQL = f"WITH {_VALUES} SELECT * FROM order_values"
+
+DAILY_SALES_USD_SQL = (
+    f"WITH {_VALUES} SELECT purchase_date, CAST(count(*) AS BIGINT) AS orders, "
+    "CAST(sum(items_brl) AS DECIMAL(38,2)) AS revenue_brl, "
+    "CAST(sum(value_usd) AS DECIMAL(38,2)) AS revenue_usd FROM order_values GROUP BY purchase_date")
+
+SELLER_MONTHLY_REVENUE_SQL = (
+    f"WITH {_ORDERS}, items AS (SELECT DISTINCT order_id, order_item_id, seller_id, price, "
+    "freight_value FROM order_items) SELECT i.seller_id, "
+    + sql.utc_month("o.order_purchase_timestamp") + " AS month, CAST(count(*) AS BIGINT) AS items, "
+    "CAST(count(DISTINCT i.order_id) AS BIGINT) AS orders, "
+    + sql.money_sum(f"coalesce({sql.cents('i.price')}, 0)") + " AS revenue_brl, "
+    + sql.money_sum(f"coalesce({sql.cents('i.freight_value')}, 0)") + " AS freight_brl "
+    "FROM items i JOIN orders o ON o.order_id = i.order_id GROUP BY 1, 2")
+
+CATEGORY_SALES_ENGLISH_SQL = (
+    "WITH items AS (SELECT DISTINCT order_id, order_item_id, product_id, price FROM order_items), "
+    "products_c AS (SELECT DISTINCT product_id, coalesce(product_category_name, 'unknown') "
+    "AS category_name FROM products), "
+    "ic AS (SELECT i.*, CASE WHEN p.product_id IS NULL THEN '(no product)' ELSE p.category_name "
+    "END AS category_name FROM items i LEFT JOIN products_c p ON p.product_id = i.product_id), "
+    "sales AS (SELECT category_name, CAST(count(*) AS BIGINT) AS items, "
+    + sql.money_sum(f"coalesce({sql.cents('price')}, 0)") + " AS revenue_brl FROM ic GROUP BY 1), "
+    "oc AS (SELECT DISTINCT order_id, category_name FROM ic), "
+    "rv AS (SELECT DISTINCT review_id, order_id, review_score FROM order_reviews "
+    "WHERE review_score BETWEEN 1 AND 5), "
+    "sc AS (SELECT oc.category_name, avg(rv.review_score) AS avg_review_score FROM oc "
+    "JOIN rv ON rv.order_id = oc.order_id GROUP BY 1), "
+    "tr AS (SELECT DISTINCT product_category_name, product_category_name_english "
+    "FROM category_translation) "
+    "SELECT s.category_name, tr.product_category_name_english AS category_name_english, s.items, "
+    "s.revenue_brl, sc.avg_review_score FROM sales s "
+    "LEFT JOIN tr ON tr.product_category_name = s.category_name "
+    "LEFT JOIN sc ON sc.category_name = s.category_name")
+
+DELIVERY_LATENESS_BY_STATE_SQL = (
+    f"WITH {_ORDERS}, cust AS (SELECT DISTINCT customer_id, customer_state FROM customer_places), "
+    "x AS (SELECT o.*, CASE WHEN c.customer_id IS NULL THEN '(unknown)' ELSE "
+    "upper(" + TRIM_SQL.format("c.customer_state") + ") END AS customer_state, "
+    + sql.utc_month("o.order_purchase_timestamp") + " AS month, "
+    "o.order_delivered_customer_date > o.order_estimated_delivery_date AS is_late, "
+    + sql.days("o.order_delivered_customer_date", "o.order_estimated_delivery_date")
+    + " AS delay FROM orders o LEFT JOIN cust c ON c.customer_id = o.customer_id "
+      "WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL) "
+      "SELECT customer_state, month, CAST(count(*) AS BIGINT) AS delivered, "
+      "CAST(count(*) FILTER (WHERE is_late) AS BIGINT) AS late, "
+      "count(*) FILTER (WHERE is_late) / count(*) AS late_share, "
+      "avg(delay) FILTER (WHERE is_late) AS avg_delay_days FROM x GROUP BY 1, 2")
+
+PAYMENT_TYPE_MIX_SQL = (
+    f"WITH {_ORDERS}, pay AS (SELECT DISTINCT order_id, payment_sequential, payment_type, "
+    "payment_installments, payment_value FROM order_payments) "
+    "SELECT p.payment_type, " + sql.utc_month("o.order_purchase_timestamp") + " AS month, "
+    "CAST(count(*) AS BIGINT) AS payments, CAST(count(DISTINCT p.order_id) AS BIGINT) AS orders, "
+    + sql.money_sum(sql.cents("p.payment_value")) + " AS value_brl, "
+    "avg(p.payment_installments) AS avg_installments FROM pay p "
+    "LEFT JOIN orders o ON o.order_id = p.order_id GROUP BY 1, 2")
+
+REPEAT_BUYERS_SQL = (
+    f"WITH {_ORDERS}, {_PERSONS}, {sql.ITEM_TOTALS} "
+    "SELECT pe.customer_unique_id, CAST(count(*) AS BIGINT) AS orders, "
+    + sql.utc_ts("min(o.order_purchase_timestamp)") + " AS first_purchase, "
+    + sql.utc_ts("max(o.order_purchase_timestamp)") + " AS last_purchase, "
+    "CAST(coalesce(sum(t.items_brl), 0) AS DECIMAL(38,2)) AS items_brl FROM orders o "
+    "JOIN persons pe ON pe.customer_id = o.customer_id "
+    "LEFT JOIN item_totals t ON t.order_id = o.order_id GROUP BY 1 HAVING count(*) >= 2")
+
+MONTHLY_COHORT_RETENTION_SQL = (
+    f"WITH {_ORDERS}, {_PERSONS}, pm AS (SELECT DISTINCT pe.customer_unique_id AS person, "
+    + sql.utc_month("o.order_purchase_timestamp") + " AS month FROM orders o "
+    "JOIN persons pe ON pe.customer_id = o.customer_id), "
+    "cohorts AS (SELECT person, min(month) AS cohort_month FROM pm GROUP BY person), "
+    "sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1) "
+    "SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, pm.month) AS BIGINT) "
+    "AS month_offset, CAST(count(*) AS BIGINT) AS buyers, CAST(any_value(s.cohort_size) AS BIGINT) "
+    "AS cohort_size FROM pm JOIN cohorts c ON c.person = pm.person "
+    "JOIN sizes s ON s.cohort_month = c.cohort_month GROUP BY 1, 2")
+
+TOP_SELLERS_BY_REVENUE_SQL = (
+    "WITH items AS (SELECT DISTINCT order_id, order_item_id, seller_id, price FROM order_items), "
+    "rev AS (SELECT seller_id, " + sql.money_sum(f"coalesce({sql.cents('price')}, 0)")
+    + " AS revenue_brl, CAST(count(*) AS BIGINT) AS items FROM items GROUP BY 1) "
+      "SELECT CAST(row_number() OVER (ORDER BY revenue_brl DESC, seller_id) AS BIGINT) AS rank, "
+      "seller_id, revenue_brl, items FROM rev QUALIFY rank <= 10")
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = (
+    "WITH items AS (SELECT DISTINCT order_id, order_item_id, product_id FROM order_items), "
+    "products_c AS (SELECT DISTINCT product_id, coalesce(product_category_name, 'unknown') "
+    "AS category_name FROM products), "
+    "cnt AS (SELECT p.category_name, i.product_id, CAST(count(*) AS BIGINT) AS items FROM items i "
+    "JOIN products_c p ON p.product_id = i.product_id GROUP BY 1, 2) "
+    "SELECT category_name, CAST(row_number() OVER (PARTITION BY category_name ORDER BY items DESC, "
+    "product_id) AS BIGINT) AS rank, product_id, items FROM cnt QUALIFY rank <= 3")
+
+_ACCEPTED = ", ".join(f"'{s}'" for s in ORDER_STATUSES)
+ORDER_STATUS_FUNNEL_SQL = (
+    f"WITH {_ORDERS} SELECT " + sql.utc_month("order_purchase_timestamp") + " AS month, "
+    "CAST(count(*) AS BIGINT) AS orders, CAST(count(order_approved_at) AS BIGINT) AS approved, "
+    "CAST(count(order_delivered_carrier_date) AS BIGINT) AS handed_to_carrier, "
+    "CAST(count(order_delivered_customer_date) AS BIGINT) AS delivered, "
+    "CAST(count(*) FILTER (WHERE order_status = 'canceled') AS BIGINT) AS canceled, "
+    f"CAST(count(*) FILTER (WHERE order_status NOT IN ({_ACCEPTED})) AS BIGINT) AS other_status "
+    "FROM orders GROUP BY 1")
+
+REVIEW_ANSWER_DELAY_SQL = (
+    "WITH rv AS (SELECT DISTINCT review_id, order_id, review_creation_date, "
+    "review_answer_timestamp FROM order_reviews), d AS (SELECT "
+    + sql.utc_month("review_creation_date") + " AS month, "
+    + sql.hours("review_answer_timestamp", "review_creation_date") + " AS delay FROM rv) "
+    "SELECT month, CAST(count(*) AS BIGINT) AS reviews, avg(delay) AS avg_delay_hours, "
+    "max(delay) AS max_delay_hours, CAST(count(*) FILTER (WHERE delay <= 24) AS BIGINT) "
+    "AS answered_within_day FROM d GROUP BY 1")
+
+REVIEW_SCORE_BY_LATENESS_SQL = (
+    f"WITH {_ORDERS}, rv AS (SELECT DISTINCT review_id, order_id, review_score FROM order_reviews "
+    "WHERE review_score BETWEEN 1 AND 5), x AS (SELECT CAST(least(greatest(floor("
+    + sql.days("o.order_delivered_customer_date", "o.order_estimated_delivery_date")
+    + "), -30), 60) AS BIGINT) AS lateness_days, rv.review_score FROM orders o "
+      "JOIN rv ON rv.order_id = o.order_id WHERE o.order_delivered_customer_date IS NOT NULL) "
+      "SELECT lateness_days, CAST(count(*) AS BIGINT) AS reviews, avg(review_score) AS avg_score, "
+      "avg(CASE WHEN review_score <= 2 THEN 1.0 ELSE 0.0 END) AS low_share FROM x GROUP BY 1")
+
+ORDER_PAYMENT_RECONCILIATION_SQL = (
+    f"WITH {_ORDERS}, {sql.ITEM_TOTALS}, paid AS (SELECT order_id, "
+    + sql.money_sum(sql.cents("payment_value")) + " AS paid_total, count(*) AS payment_rows "
+    "FROM (SELECT DISTINCT order_id, payment_sequential, payment_value FROM order_payments) "
+    "GROUP BY 1), x AS (SELECT o.order_id, CAST(coalesce(t.items_brl, 0) AS DECIMAL(38,2)) "
+    "AS items_total, CAST(coalesce(p.paid_total, 0) AS DECIMAL(38,2)) AS paid_total, "
+    "CAST(coalesce(t.item_rows, 0) AS BIGINT) AS item_rows, "
+    "CAST(coalesce(p.payment_rows, 0) AS BIGINT) AS payment_rows "
+    "FROM (SELECT DISTINCT order_id FROM orders) o "
+    "LEFT JOIN item_totals t ON t.order_id = o.order_id LEFT JOIN paid p ON p.order_id = o.order_id) "
+    "SELECT order_id, items_total, paid_total, CAST(paid_total - items_total AS DECIMAL(38,2)) "
+    "AS difference, item_rows, payment_rows FROM x WHERE abs(paid_total - items_total) > 0.01")

@@ -230,3 +230,73 @@ def stg_product_category_translation(spark: SparkSession, base: str) -> DataFram
 
 def stg_exchange_rates(spark: SparkSession, base: str) -> DataFrame:
     return staged(spark, base, "stg_exchange_rates")
+
+
+# Reference SQL (DuckDB) of each staging model over the raw tables registered as views.
+_WS = " || ".join(f"chr({ord(c)})" for c in "\t\n\x0b\x0c\r \x85\xa0 ") + " || " + \
+    " || ".join(f"chr({c})" for c in [*range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F,
+                                      0x3000])
+TRIM_SQL = "trim({}, " + _WS + ")"
+_NULL_PART = "'_dbt_utils_surrogate_key_null_'"
+
+
+def _utc(c: str) -> str:
+    return f"timezone('UTC', {c}) AS {c}"
+
+
+def _sk(*cols: str) -> str:
+    parts = ", ".join(f"coalesce(CAST({c} AS VARCHAR), {_NULL_PART})" for c in cols)
+    return f"md5(concat_ws('-', {parts}))"
+
+
+def _fold(c: str) -> str:
+    return f"lower(strip_accents({TRIM_SQL.format(c)}))"
+
+
+STAGING_SQL: dict[str, str] = {
+    "stg_customer_pii": "SELECT customer_id, " + ", ".join(
+        (f"lower({TRIM_SQL.format(c)}) AS {c}" if c == "email" else f"{TRIM_SQL.format(c)} AS {c}")
+        for c in _PII_TEXT) + " FROM customer_pii",
+    "stg_order": "SELECT order_id, customer_id, order_status, "
+                 + ", ".join(_utc(c) for c in _ORDER_TIMES) + " FROM order_headers",
+    "stg_order_items": f"SELECT {_sk('order_id', 'order_item_id')} AS order_item_sk, order_id, "
+                       "order_item_id, product_id, seller_id, "
+                       f"{_utc('shipping_limit_date')}, CAST(price AS DECIMAL(38,9)) AS price, "
+                       "CAST(freight_value AS DECIMAL(38,9)) AS freight_value FROM order_items",
+    "stg_order_payments": f"SELECT {_sk('order_id', 'payment_sequential')} AS payment_sk, "
+                          "order_id, payment_sequential, payment_type, payment_installments, "
+                          "CAST(payment_value AS DECIMAL(38,9)) AS payment_value "
+                          "FROM order_payments",
+    "stg_order_reviews": "SELECT review_id, order_id, CAST(review_score AS BIGINT) AS review_score, "
+                         "nullif(review_comment_title, 'NaN') AS review_comment_title, "
+                         "replace(nullif(review_comment_message, 'NaN'), chr(10), ' ') "
+                         "AS review_comment_message, "
+                         f"{_utc('review_creation_date')}, {_utc('review_answer_timestamp')} "
+                         "FROM order_reviews",
+    "stg_products": "SELECT product_id, coalesce(product_category_name, 'unknown') AS category_name, "
+                    "CAST(product_name_lenght AS BIGINT) AS name_length, "
+                    "CAST(product_description_lenght AS BIGINT) AS description_length, "
+                    "CAST(product_photos_qty AS BIGINT) AS photos_quantity, "
+                    "CAST(product_weight_g AS DOUBLE) AS weight_g, "
+                    "CAST(product_length_cm AS DOUBLE) AS length_cm, "
+                    "CAST(product_height_cm AS DOUBLE) AS height_cm, "
+                    "CAST(product_width_cm AS DOUBLE) AS width_cm FROM products",
+    "stg_sellers": "SELECT seller_id, CAST(seller_zip_code_prefix AS VARCHAR) AS seller_zip_code_prefix, "
+                   f"{_fold('seller_city')} AS seller_city, upper({TRIM_SQL.format('seller_state')}) "
+                   "AS seller_state FROM sellers",
+    "stg_geolocation": "SELECT CAST(geolocation_zip_code_prefix AS VARCHAR) AS "
+                       "geolocation_zip_code_prefix, CAST(geolocation_lat AS DOUBLE) AS latitude, "
+                       "CAST(geolocation_lng AS DOUBLE) AS longitude, "
+                       f"{_fold('geolocation_city')} AS city, "
+                       f"upper({TRIM_SQL.format('geolocation_state')}) AS state FROM geolocation",
+    "stg_product_category_translation": "SELECT product_category_name, "
+                                        "product_category_name_english AS category_name_english "
+                                        "FROM category_translation",
+    "stg_exchange_rates": "SELECT CAST(date AS DATE) AS date, CAST(exchange_rate AS DOUBLE) AS "
+                          "exchange_rate, source_currency, target_currency FROM exchange_rates",
+}
+
+
+def staging_ctes(*models: str) -> str:
+    """A WITH clause defining the given staging models by their reference SQL."""
+    return "WITH " + ", ".join(f"{m} AS ({STAGING_SQL[m]})" for m in models)
