@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_marts.plans.customers import anonymized_customers, crm_customers, customer_security
-from commerce_marts.plans.quality import (TESTS, ContractViolation, TestFrames, enforce_contract,
+from commerce_marts.plans.quality import (TESTS, ContractViolation, BuildFrames, enforce_contract,
                                           run_tests)
 from commerce_marts.plans.staging import CONTRACTS, MODELS
 from commerce_marts.sources.catalog import (CORE_LAYER, DEFAULT_PREFIX, RESTRICTED_LAYER,
@@ -49,7 +49,7 @@ CUSTOMER_MARTS = (
 ALL_MARTS = CORE_MARTS + CUSTOMER_MARTS
 
 
-def _mart_frame(frames: TestFrames, mart: Mart) -> DataFrame:
+def _mart_frame(frames: BuildFrames, mart: Mart) -> DataFrame:
     if mart.name == "dim_customers_anonymized":
         return anonymized_customers(customer_security(frames.model(mart.model)))
     if mart.name == "dim_customers_crm":
@@ -57,7 +57,7 @@ def _mart_frame(frames: TestFrames, mart: Mart) -> DataFrame:
     return frames.model(mart.model)
 
 
-def _publish(frames: TestFrames, mart: Mart, prefix: str) -> str:
+def _publish(frames: BuildFrames, mart: Mart, prefix: str) -> str:
     df = _mart_frame(frames, mart)
     if mart.restricted:
         return publish_restricted(df, mart.name, prefix=prefix)
@@ -69,7 +69,7 @@ def _qualified(mart: Mart, prefix: str) -> str:
     return f"{database_name(layer, prefix)}.{mart.name}"
 
 
-def publish_core_marts(frames: TestFrames, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def publish_core_marts(frames: BuildFrames, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Rebuild the nine core marts from their staging models; rows per mart after the write."""
     spark = frames.spark
     rows = []
@@ -84,10 +84,10 @@ def publish_core_marts(frames: TestFrames, prefix: str = DEFAULT_PREFIX) -> Data
 
 
 def core_marts_publish(spark: SparkSession, base: str) -> DataFrame:
-    return publish_core_marts(TestFrames(spark, base))
+    return publish_core_marts(BuildFrames(spark, base))
 
 
-def validated_publish(frames: TestFrames, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def validated_publish(frames: BuildFrames, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Test, then publish each mart whose inputs passed. One status row per mart."""
     spark = frames.spark
     results = run_tests(frames, TESTS).collect()
@@ -132,4 +132,4 @@ def validated_mart_build(spark: SparkSession, base: str) -> DataFrame:
     """The gated daily build over the raw tables below ``base``. Its marts live in databases
     named after the input folder, so builds over different inputs never share marts."""
     tag = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:8]
-    return validated_publish(TestFrames(spark, base), prefix=f"daily_{tag}")
+    return validated_publish(BuildFrames(spark, base), prefix=f"daily_{tag}")

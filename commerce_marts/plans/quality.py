@@ -211,7 +211,7 @@ def enforce_contract(df: DataFrame, contract: T.StructType, model_name: str) ->
 # Fused evaluation of the declared tests.
 
 
-class TestFrames:
+class BuildFrames:
     """Raw tables and staging models of one build, read lazily from a base path or given."""
 
     def __init__(self, spark: SparkSession, base: str | None = None,
@@ -243,7 +243,7 @@ def _column_in_fused(t: DataTest) -> Column:
     return F.col(t.column_name) if t.staged else F.col(RAW_PREFIX + t.column_name)
 
 
-def _null_counts(frames: TestFrames, tests: Sequence[DataTest]) -> DataFrame:
+def _null_counts(frames: BuildFrames, tests: Sequence[DataTest]) -> DataFrame:
     """One row per not-null test with its NULL row count; one aggregation per raw table."""
     parts = []
     by_table: dict[str, list[DataTest]] = {}
@@ -267,7 +267,7 @@ def _value_to_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def _value_rows(frames: TestFrames, tests: Sequence[DataTest]) -> DataFrame:
+def _value_rows(frames: BuildFrames, tests: Sequence[DataTest]) -> DataFrame:
     """(test_key, value) for every non-NULL value of a unique test and every non-NULL
     rejected value of an accepted-values test, then grouped once with row counts."""
     parts = []
@@ -286,7 +286,7 @@ def _value_rows(frames: TestFrames, tests: Sequence[DataTest]) -> DataFrame:
     return union.groupBy("test_key", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _orphan_rows(frames: TestFrames, tests: Sequence[DataTest]) -> DataFrame:
+def _orphan_rows(frames: BuildFrames, tests: Sequence[DataTest]) -> DataFrame:
     """(test_key, value, rows) for every child key value without a parent."""
     parts = []
     for t in tests:
@@ -308,7 +308,7 @@ def _spec(spark: SparkSession, tests: Sequence[DataTest]) -> DataFrame:
                                        "check_name string, ordinal int")
 
 
-def run_tests(frames: TestFrames, tests: Sequence[DataTest] = TESTS) -> DataFrame:
+def run_tests(frames: BuildFrames, tests: Sequence[DataTest] = TESTS) -> DataFrame:
     """Failures per declared test: table_name, column_name, check_name, failures, passed."""
     values = _value_rows(frames, tests)
     value_failures = (values.join(F.broadcast(_spec(frames.spark, tests)
@@ -328,12 +328,12 @@ def run_tests(frames: TestFrames, tests: Sequence[DataTest] = TESTS) -> DataFram
 
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:
-    return run_tests(TestFrames(spark, base))
+    return run_tests(BuildFrames(spark, base))
 
 
 def not_null_failures(spark: SparkSession, base: str) -> DataFrame:
     tests = [t for t in TESTS if t.check_name == "not_null"]
-    frames = TestFrames(spark, base)
+    frames = BuildFrames(spark, base)
     counts = _null_counts(frames, tests)
     return (_spec(spark, tests).join(counts, "test_key", "left")
             .select("table_name", "column_name",
@@ -342,7 +342,7 @@ def not_null_failures(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_key_values(spark: SparkSession, base: str) -> DataFrame:
     tests = [t for t in TESTS if t.check_name == "unique"]
-    values = _value_rows(TestFrames(spark, base), tests).where(F.col("rows") > 1)
+    values = _value_rows(BuildFrames(spark, base), tests).where(F.col("rows") > 1)
     return (values.join(F.broadcast(_spec(spark, tests)), "test_key")
             .select("table_name", "column_name", "value",
                     F.col("rows").cast("bigint").alias("occurrences")))
@@ -350,14 +350,14 @@ def duplicate_key_values(spark: SparkSession, base: str) -> DataFrame:
 
 def unaccepted_values(spark: SparkSession, base: str) -> DataFrame:
     tests = [t for t in TESTS if t.check_name == "accepted_values"]
-    values = _value_rows(TestFrames(spark, base), tests)
+    values = _value_rows(BuildFrames(spark, base), tests)
     return (values.join(F.broadcast(_spec(spark, tests)), "test_key")
             .select("table_name", "column_name", "value", F.col("rows").cast("bigint")))
 
 
 def orphan_child_keys(spark: SparkSession, base: str) -> DataFrame:
     tests = [t for t in TESTS if t.check_name == "relationships"]
-    orphans = _orphan_rows(TestFrames(spark, base), tests)
+    orphans = _orphan_rows(BuildFrames(spark, base), tests)
     return (orphans.join(F.broadcast(_spec(spark, tests)), "test_key")
             .select(F.col("table_name").alias("child_table"),
                     F.col("column_name").alias("child_column"), "value",
@@ -366,7 +366,7 @@ def orphan_child_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def primary_key_report(spark: SparkSession, base: str) -> DataFrame:
     """NULLs and duplicates of the five staging primary keys; reported, never blocking."""
-    frames = TestFrames(spark, base)
+    frames = BuildFrames(spark, base)
     parts = []
     for model, key in PRIMARY_KEYS:
         counts = frames.model(model).groupBy(F.col(key).alias("k")).agg(
@@ -386,7 +386,7 @@ def primary_key_report(spark: SparkSession, base: str) -> DataFrame:
 
 def foreign_key_report(spark: SparkSession, base: str) -> DataFrame:
     """Child rows without a parent for the nine staging foreign keys; never blocking."""
-    frames = TestFrames(spark, base)
+    frames = BuildFrames(spark, base)
     parts = []
     for child, ccol, parent, pcol in FOREIGN_KEYS:
         orphans = check_relationships(frames.model(child).select(ccol), ccol,
@@ -403,7 +403,7 @@ CONTRACT_REPORT_SCHEMA = ("model_name string, column_name string, expected_type
                           "actual_type string, status string")
 
 
-def contract_rows(frames: TestFrames) -> list[tuple]:
+def contract_rows(frames: BuildFrames) -> list[tuple]:
     rows = []
     for model, contract in CONTRACTS.items():
         rows.extend(check_contract(frames.model(model), contract, model))
@@ -412,7 +412,7 @@ def contract_rows(frames: TestFrames) -> list[tuple]:
 
 def schema_contract_report(spark: SparkSession, base: str) -> DataFrame:
     """Schema of each contract-enforced model against its contract, ignoring order."""
-    return spark.createDataFrame(contract_rows(TestFrames(spark, base)), CONTRACT_REPORT_SCHEMA)
+    return spark.createDataFrame(contract_rows(BuildFrames(spark, base)), CONTRACT_REPORT_SCHEMA)
 
 
 # ---------------------------------------------------------------------------------------------
