@@ -16,7 +16,6 @@ from commerce_marts.functions.privacy import (city_level_address, format_address
 from commerce_marts.functions.text import fold_accents
 from commerce_marts.operators.components import connected_components
 from commerce_marts.operators.dedup import dedup_keep_first
-from commerce_marts.operators.joins import broadcast_if_small
 from commerce_marts.plans.staging import TRIM_SQL, stage_customer_pii, staging_ctes
 from commerce_marts.session import job_output
 from commerce_marts.sources.catalog import publish_restricted, publish_table
@@ -169,15 +168,15 @@ def geolocation_first_per_zip(spark: SparkSession, base: str) -> DataFrame:
 def geo_enrich(customers: DataFrame, first_geo: DataFrame | None) -> DataFrame:
     """Left join customers to one coordinate per zip; a NULL or unknown zip gives NULLs.
 
-    The right side has one row per zip, so the join never adds rows. It is broadcast only
-    when its size check passes; otherwise it is a shuffle join on the zip.
+    The right side has one row per zip, so the join never adds rows. Whether it is broadcast
+    is left to adaptive execution, which sees the size of the aggregated side after it has
+    been computed; otherwise it is a shuffle join on the zip.
     """
     if first_geo is None:
         return (customers.withColumn("geolocation_lat", F.lit(None).cast("double"))
                          .withColumn("geolocation_lng", F.lit(None).cast("double")))
-    geo = broadcast_if_small(first_geo.select(
-        F.col("geolocation_zip_code_prefix").alias("_zip"), "geolocation_lat",
-        "geolocation_lng"))
+    geo = first_geo.select(F.col("geolocation_zip_code_prefix").alias("_zip"),
+                           "geolocation_lat", "geolocation_lng")
     return (customers.join(geo, customers["customer_zip_code_prefix"] == geo["_zip"], "left")
                      .drop("_zip"))
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_marts.operators.joins import broadcast_if_small
 from commerce_marts.plans import facts
 from commerce_marts.plans.customers import geolocation_first_per_zip
 from commerce_marts.plans.staging import stage_geolocation, stage_sellers, staging_ctes
@@ -69,11 +68,12 @@ def seller_city_geo_mismatch(spark: SparkSession, base: str) -> DataFrame:
 def seller_customer_distance(spark: SparkSession, base: str) -> DataFrame:
     """Distance between seller and customer of every item whose order, customer, seller and
     both zip coordinates exist. Sellers and customers are placed first (each joined once to
-    one coordinate per zip), so items join to them on their ids only."""
+    one coordinate per zip), so items join to them on their ids only. The item rows of the
+    dominant seller meet a single seller row; adaptive execution broadcasts the placed
+    sellers when they are small and splits skewed partitions otherwise."""
     coords = geolocation_first_per_zip(spark, base).select(
         F.col("geolocation_zip_code_prefix").alias("_zip"),
         F.col("geolocation_lat").alias("_lat"), F.col("geolocation_lng").alias("_lng"))
-    coords = broadcast_if_small(coords)
     sellers = (read_table(spark, base, "sellers").select("seller_id", "seller_zip_code_prefix")
                .dropDuplicates(["seller_id"]))
     seller_at = (sellers.join(coords, F.col("seller_zip_code_prefix") == F.col("_zip"))
@@ -86,7 +86,7 @@ def seller_customer_distance(spark: SparkSession, base: str) -> DataFrame:
     items = facts.items(spark, base, "seller_id", "freight_value")
     placed = (items.join(orders, "order_id")
               .join(customer_at, "customer_id")
-              .join(broadcast_if_small(seller_at), "seller_id"))
+              .join(seller_at, "seller_id"))
     return placed.select(
         "order_id", "order_item_id", "seller_id", "customer_id",
         haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))

@@ -3,11 +3,12 @@
 The 69 tests (45 on raw tables, 24 on staging models) are data, in ``TESTS``. The report runs
 them with few passes over the data:
 
-* not-null tests of a raw table and of its staging model share one aggregation over a frame
-  that carries the raw columns through the model (one scan per table);
-* every unique and accepted-values test contributes ``(test, value)`` rows to one union that
-  is grouped once (map-side combined, so a hot value is reduced before the shuffle);
-* relationship tests are left anti joins of child keys against parent keys.
+* the not-null, unique and accepted-values tests of a raw table and of its staging model
+  share one scan of a frame that carries the raw columns through the model; each row turns
+  into ``(test, value)`` pairs, grouped once for all tests (map-side combined, so a hot value
+  is reduced before the shuffle);
+* relationship tests count child keys per value and join them to the parent keys once, for
+  all tests together.
 
 Failure units: not_null counts NULL rows; unique counts distinct non-NULL values seen more
 than once; accepted_values counts distinct non-NULL values outside the list (exact match);
@@ -243,63 +244,95 @@ def _column_in_fused(t: DataTest) -> Column:
     return F.col(t.column_name) if t.staged else F.col(RAW_PREFIX + t.column_name)
 
 
-def _null_counts(frames: BuildFrames, tests: Sequence[DataTest]) -> DataFrame:
-    """One row per not-null test with its NULL row count; one aggregation per raw table."""
-    parts = []
-    by_table: dict[str, list[DataTest]] = {}
-    for t in tests:
-        if t.check_name == "not_null":
-            by_table.setdefault(t.raw_table, []).append(t)
-    for table, ts in by_table.items():
-        agg = frames.fused(table).agg(*[
-            F.sum(F.when(_column_in_fused(t).isNull(), 1).otherwise(0)).cast("bigint")
-            .alias(f"n{i}") for i, t in enumerate(ts)])
-        stacked = agg.select(F.explode(F.array(*[
-            F.struct(F.lit(t.key).alias("test_key"), F.coalesce(F.col(f"n{i}"), F.lit(0))
-                     .cast("bigint").alias("failures")) for i, t in enumerate(ts)])).alias("r"))
-        parts.append(stacked.select("r.*"))
-    return reduce(DataFrame.unionByName, parts)
-
-
 def _value_to_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     return c.cast("string")
 
 
+def _frame_of_table(frames: BuildFrames, table: str, tests: Sequence[DataTest]) -> DataFrame:
+    """The raw table, or its staging model carrying the raw columns when a test needs it."""
+    if any(t.staged for t in tests):
+        return frames.fused(table)
+    raw = frames.raw(table)
+    return raw.select(*[F.col(c).alias(RAW_PREFIX + c) for c in raw.columns])
+
+
+_VALUE_CHECKS = ("not_null", "unique", "accepted_values")
+
+
 def _value_rows(frames: BuildFrames, tests: Sequence[DataTest]) -> DataFrame:
-    """(test_key, value) for every non-NULL value of a unique test and every non-NULL
-    rejected value of an accepted-values test, then grouped once with row counts."""
-    parts = []
+    """(test_key, value, rows) for the not-null, unique and accepted-values tests.
+
+    Each raw table is scanned once for all of these tests, raw and staged: every row is
+    exploded into one (test, value) pair per test that keeps it -- a not-null test keeps the
+    row only when its column is NULL (value ''), a unique test keeps every non-NULL value, an
+    accepted-values test keeps non-NULL rejected values -- and the pairs are grouped once,
+    combining map-side so a frequent value is reduced before the shuffle.
+    """
+    by_table: dict[str, list[DataTest]] = {}
     for t in tests:
-        if t.check_name not in ("unique", "accepted_values"):
-            continue
-        df = frames.frame(t.table_name)
-        col = F.col(t.column_name)
-        cond = col.isNotNull()
-        if t.check_name == "accepted_values":
-            cond = cond & ~col.isin(list(t.accepted))
-        dtype = df.schema[t.column_name].dataType
-        parts.append(df.where(cond).select(F.lit(t.key).alias("test_key"),
-                                           _value_to_text(col, dtype).alias("value")))
+        if t.check_name in _VALUE_CHECKS:
+            by_table.setdefault(t.raw_table, []).append(t)
+    parts = []
+    for table, ts in by_table.items():
+        frame = _frame_of_table(frames, table, ts)
+        pairs = []
+        for t in ts:
+            col = _column_in_fused(t)
+            dtype = frame.schema[t.column_name if t.staged else RAW_PREFIX + t.column_name].dataType
+            if t.check_name == "not_null":
+                value = F.when(col.isNull(), F.lit(""))
+            else:
+                keep = col.isNotNull()
+                if t.check_name == "accepted_values":
+                    keep = keep & ~col.isin(list(t.accepted))
+                value = F.when(keep, _value_to_text(col, dtype))
+            pairs.append(F.struct(F.lit(t.key).alias("test_key"), value.alias("value")))
+        exploded = frame.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+        parts.append(exploded.where(F.col("value").isNotNull()))
     union = reduce(DataFrame.unionByName, parts)
     return union.groupBy("test_key", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def orphan_counts(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """(test_key, value, rows) for child values with no equal parent value, per test.
+
+    ``children`` and ``parents`` hold (test_key, value) rows. Child values are counted per
+    distinct value before the anti join (map-side combined), so a value held by a large share
+    of the child rows travels as one row; parent values are de-duplicated the same way. All
+    tests share one shuffle on (test_key, value).
+    """
+    child_counts = (children.where(F.col("value").isNotNull())
+                    .groupBy("test_key", "value").agg(F.count(F.lit(1)).alias("rows")))
+    parent_values = (parents.where(F.col("value").isNotNull()).distinct()
+                     .withColumn("_has_parent", F.lit(True)))
+    # An outer join plus a NULL filter rather than an anti join: the optimizer would push an
+    # anti join below the per-value counts and the union, giving up the pre-aggregation.
+    return (child_counts.join(parent_values, ["test_key", "value"], "left")
+            .where(F.col("_has_parent").isNull()).drop("_has_parent"))
+
+
+def _key_pairs(frame: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """(test_key, value) rows for several (test_key, column) pairs in one scan."""
+    return (frame.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("test_key"), F.col(c).cast("string").alias("value"))
+        for k, c in columns])).alias("p")).select("p.*"))
+
+
 def _orphan_rows(frames: BuildFrames, tests: Sequence[DataTest]) -> DataFrame:
     """(test_key, value, rows) for every child key value without a parent."""
-    parts = []
-    for t in tests:
-        if t.check_name != "relationships":
-            continue
-        child = frames.frame(t.table_name)
-        parent = frames.frame(t.parent[0])
-        orphans = check_relationships(child.select(t.column_name), t.column_name, parent,
-                                      t.parent[1])
-        parts.append(orphans.groupBy(F.col(t.column_name).cast("string").alias("value"))
-                     .agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(t.key).alias("test_key"), "value", "rows"))
-    return reduce(DataFrame.unionByName, parts)
+    rel = [t for t in tests if t.check_name == "relationships"]
+    child_cols: dict[str, list[tuple[str, str]]] = {}
+    parent_cols: dict[str, list[tuple[str, str]]] = {}
+    for t in rel:
+        child_cols.setdefault(t.table_name, []).append((t.key, t.column_name))
+        parent_cols.setdefault(t.parent[0], []).append((t.key, t.parent[1]))
+    children = reduce(DataFrame.unionByName, [_key_pairs(frames.frame(name), cols)
+                                              for name, cols in child_cols.items()])
+    parents = reduce(DataFrame.unionByName, [_key_pairs(frames.frame(name), cols)
+                                             for name, cols in parent_cols.items()])
+    return orphan_counts(children, parents)
 
 
 def _spec(spark: SparkSession, tests: Sequence[DataTest]) -> DataFrame:
@@ -310,16 +343,18 @@ def _spec(spark: SparkSession, tests: Sequence[DataTest]) -> DataFrame:
 
 def run_tests(frames: BuildFrames, tests: Sequence[DataTest] = TESTS) -> DataFrame:
     """Failures per declared test: table_name, column_name, check_name, failures, passed."""
-    values = _value_rows(frames, tests)
-    value_failures = (values.join(F.broadcast(_spec(frames.spark, tests)
-                                              .select("test_key", "check_name")), "test_key")
-                      .where((F.col("check_name") == "accepted_values") | (F.col("rows") > 1))
-                      .groupBy("test_key").agg(F.count(F.lit(1)).cast("bigint")
-                                               .alias("failures")))
+    spec = _spec(frames.spark, tests)
+    checks = F.broadcast(spec.select("test_key", "check_name"))
+    value_failures = (_value_rows(frames, tests).join(checks, "test_key")
+                      .groupBy("test_key").agg(
+                          F.sum(F.when(F.col("check_name") == "not_null", F.col("rows"))
+                                .when((F.col("check_name") == "unique") & (F.col("rows") > 1), 1)
+                                .when(F.col("check_name") == "accepted_values", 1)
+                                .otherwise(0)).cast("bigint").alias("failures")))
     orphan_failures = (_orphan_rows(frames, tests).groupBy("test_key")
                        .agg(F.sum("rows").cast("bigint").alias("failures")))
-    failures = _null_counts(frames, tests).unionByName(value_failures).unionByName(orphan_failures)
-    return (_spec(frames.spark, tests).join(failures, "test_key", "left")
+    failures = value_failures.unionByName(orphan_failures)
+    return (spec.join(failures, "test_key", "left")
             .select("table_name", "column_name", "check_name",
                     F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"),
                     "ordinal")
@@ -333,8 +368,8 @@ def quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 def not_null_failures(spark: SparkSession, base: str) -> DataFrame:
     tests = [t for t in TESTS if t.check_name == "not_null"]
-    frames = BuildFrames(spark, base)
-    counts = _null_counts(frames, tests)
+    counts = (_value_rows(BuildFrames(spark, base), tests).groupBy("test_key")
+              .agg(F.sum("rows").alias("failures")))
     return (_spec(spark, tests).join(counts, "test_key", "left")
             .select("table_name", "column_name",
                     F.coalesce("failures", F.lit(0)).cast("bigint").alias("null_rows")))
@@ -385,18 +420,29 @@ def primary_key_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def foreign_key_report(spark: SparkSession, base: str) -> DataFrame:
-    """Child rows without a parent for the nine staging foreign keys; never blocking."""
+    """Child rows without a parent for the nine staging foreign keys; never blocking.
+
+    Each child and parent model is scanned once for all of its keys, and all nine checks
+    share one pre-aggregated anti join."""
     frames = BuildFrames(spark, base)
-    parts = []
-    for child, ccol, parent, pcol in FOREIGN_KEYS:
-        orphans = check_relationships(frames.model(child).select(ccol), ccol,
-                                      frames.model(parent), pcol)
-        parts.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows"))
-                     .select(F.lit(child).alias("child_model"), F.lit(ccol).alias("child_column"),
-                             F.lit(parent).alias("parent_model"),
-                             F.lit(pcol).alias("parent_column"), "orphan_rows"))
-    report = reduce(DataFrame.unionByName, parts)
-    return report.withColumn("passed", F.col("orphan_rows") == 0)
+    child_cols: dict[str, list[tuple[str, str]]] = {}
+    parent_cols: dict[str, list[tuple[str, str]]] = {}
+    for i, (child, ccol, parent, pcol) in enumerate(FOREIGN_KEYS):
+        child_cols.setdefault(child, []).append((str(i), ccol))
+        parent_cols.setdefault(parent, []).append((str(i), pcol))
+    children = reduce(DataFrame.unionByName, [_key_pairs(frames.model(m), cols)
+                                              for m, cols in child_cols.items()])
+    parents = reduce(DataFrame.unionByName, [_key_pairs(frames.model(m), cols)
+                                             for m, cols in parent_cols.items()])
+    orphans = (orphan_counts(children, parents).groupBy("test_key")
+               .agg(F.sum("rows").cast("bigint").alias("orphan_rows")))
+    spec = spark.createDataFrame([(str(i), *fk) for i, fk in enumerate(FOREIGN_KEYS)],
+                                 "test_key string, child_model string, child_column string, "
+                                 "parent_model string, parent_column string")
+    return (spec.join(orphans, "test_key", "left")
+            .select("child_model", "child_column", "parent_model", "parent_column",
+                    F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"))
+            .withColumn("passed", F.col("orphan_rows") == 0))
 
 
 CONTRACT_REPORT_SCHEMA = ("model_name string, column_name string, expected_type string, "

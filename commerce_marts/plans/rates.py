@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from commerce_marts.operators.asof import carry_forward, day_span
+from commerce_marts.operators.asof import daily_series, days_between_literals
 from commerce_marts.operators.dedup import dedup_keep_last
 from commerce_marts.operators.history import (date_range_chunks, history_sort, history_upsert,
                                               lookback_window)
@@ -189,29 +189,33 @@ def rate_revision_audit(spark: SparkSession, base: str) -> DataFrame:
                     "history_rate", "latest_rate"))
 
 
-def _history_calendar(rates: DataFrame) -> DataFrame:
-    """Every day of the history's span with the latest non-NULL rate on or before it."""
-    points = (rates.where(F.col("exchange_rate").isNotNull())
-              .groupBy("date").agg(F.max("exchange_rate").alias("exchange_rate")))
-    bounds = rates.agg(F.min("date").alias("start"), F.max("date").alias("end"))
-    return carry_forward(day_span(bounds), points, "date", ["exchange_rate"])
+def _span(rates: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """First and last date of a (small) rate history."""
+    return tuple(rates.agg(F.min("date"), F.max("date")).first())
 
 
 def daily_rate_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """Every calendar day of the history's span with the latest non-NULL rate on or before it."""
     rates = published_history(read_table(spark, base, "exchange_rates"))
-    cal = _history_calendar(rates)
+    first, last = _span(rates)
+    points = (rates.where(F.col("exchange_rate").isNotNull())
+              .groupBy("date").agg(F.max("exchange_rate").alias("exchange_rate")))
+    cal = daily_series(points, "date", ["exchange_rate"], first, last).frame
     return cal.select("day", "exchange_rate", F.col("date").alias("rate_date"),
                       (~F.col("date").eqNullSafe(F.col("day"))).alias("carried"))
 
 
 def rate_history_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Weekdays in the history's span without a non-NULL rate, with the nearest published
-    dates before and after."""
+    dates before and after. The ordered windows run over one row per day of the span."""
     rates = published_history(read_table(spark, base, "exchange_rates"))
+    first, last = _span(rates)
+    if first is None:
+        return spark.createDataFrame([], "date date, previous_date date, next_date date")
     published = (rates.where(F.col("exchange_rate").isNotNull()).select("date").distinct()
                  .withColumn("has_rate", F.lit(True)))
-    bounds = rates.agg(F.min("date").alias("start"), F.max("date").alias("end"))
-    days = day_span(bounds).join(published, F.col("day") == F.col("date"), "left")
+    days = (days_between_literals(spark, first, last)
+            .join(published, F.col("day") == F.col("date"), "left"))
     before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.orderBy("day").rowsBetween(1, Window.unboundedFollowing)
     marked = days.select("day", "has_rate",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from commerce_marts.functions.casts import cents
 from commerce_marts.functions.time import (days_between, hours_between, months_between_starts,
                                            utc_date, utc_month)
-from commerce_marts.operators.asof import asof_lookup, carry_forward, day_span
+from commerce_marts.operators.asof import DailySeries, daily_series
 from commerce_marts.operators.joins import broadcast_if_small
 from commerce_marts.plans import facts
 from commerce_marts.plans.quality import ORDER_STATUSES
@@ -30,15 +30,12 @@ def _zero():
 NO_PRODUCT = "(no product)"
 
 
-def _rate_calendar(spark: SparkSession, base: str, fact_days: DataFrame) -> DataFrame:
-    """Daily BRL to USD calendar covering the rate history and every fact day, each day
-    carrying the latest non-NULL published rate on or before it."""
-    rates = read_table(spark, base, "exchange_rates")
-    points = (rates.where(F.col("exchange_rate").isNotNull())
+def rate_series(spark: SparkSession, base: str) -> DailySeries:
+    """Daily BRL to USD calendar over the published history, each day carrying the latest
+    non-NULL rate on or before it."""
+    points = (read_table(spark, base, "exchange_rates").where(F.col("exchange_rate").isNotNull())
               .groupBy("date").agg(F.max("exchange_rate").alias("exchange_rate")))
-    days = rates.select(F.col("date").alias("d")).unionByName(fact_days.select(F.col("day").alias("d")))
-    bounds = days.agg(F.min("d").alias("start"), F.max("d").alias("end"))
-    return carry_forward(day_span(bounds), points, "date", ["exchange_rate"])
+    return daily_series(points, "date", ["exchange_rate"])
 
 
 def order_values(spark: SparkSession, base: str) -> DataFrame:
@@ -49,9 +46,8 @@ def order_values(spark: SparkSession, base: str) -> DataFrame:
     totals = facts.order_item_totals(spark, base).select("order_id", "items_brl")
     valued = (orders.join(totals, "order_id", "left")
               .withColumn("items_brl", F.coalesce("items_brl", _zero()).cast("decimal(38,2)")))
-    calendar = _rate_calendar(spark, base, orders.select(F.col("purchase_date").alias("day")))
-    priced = asof_lookup(valued, "purchase_date", calendar.select(
-        "day", F.col("date").alias("rate_date"), "exchange_rate"))
+    priced = rate_series(spark, base).lookup(valued, "purchase_date").withColumnRenamed(
+        "date", "rate_date")
     usd = F.round(F.col("items_brl").cast("decimal(18,2)")
                   * F.col("exchange_rate").cast("decimal(18,9)"), 2).cast("decimal(38,2)")
     return priced.select("order_id", "purchase_date", "items_brl", "rate_date", "exchange_rate",
@@ -93,7 +89,7 @@ def _product_categories(spark: SparkSession, base: str) -> DataFrame:
 def category_sales_english(spark: SparkSession, base: str) -> DataFrame:
     """Item revenue and mean review score per product category, with the English name."""
     items = facts.items(spark, base, "product_id", "price")
-    products = broadcast_if_small(_product_categories(spark, base).withColumn("_known", F.lit(True)))
+    products = _product_categories(spark, base).withColumn("_known", F.lit(True))
     categorised = (items.join(products, "product_id", "left")
                    .withColumn("category_name",
                                F.when(F.col("_known").isNull(), F.lit(NO_PRODUCT))
@@ -165,18 +161,27 @@ def repeat_buyers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
-    """Buyers per first-purchase cohort month and months since, with the cohort's size."""
+    """Buyers per first-purchase cohort month and months since, with the cohort's size.
+
+    Person-months are clustered by person once; the cohort month is a window over that same
+    partitioning, so finding it needs no further shuffle. Every person buys in their cohort
+    month, so the cohort size is the offset-0 buyer count.
+    """
     orders = facts.with_person(facts.orders(spark, base, "customer_id",
                                             "order_purchase_timestamp"), spark, base)
-    person_months = orders.select(
-        "customer_unique_id", utc_month(F.col("order_purchase_timestamp")).alias("month")).distinct()
-    cohorts = person_months.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
-    active = (person_months.join(cohorts, "customer_unique_id")
-              .withColumn("month_offset", months_between_starts(F.col("month"), F.col("cohort_month"))))
+    person_months = (orders.select(
+        "customer_unique_id", utc_month(F.col("order_purchase_timestamp")).alias("month"))
+        .repartition("customer_unique_id").dropDuplicates(["customer_unique_id", "month"]))
+    by_person = Window.partitionBy("customer_unique_id")
+    active = (person_months.withColumn("cohort_month", F.min("month").over(by_person))
+              .withColumn("month_offset",
+                          months_between_starts(F.col("month"), F.col("cohort_month"))))
     counts = active.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("buyers"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return counts.join(sizes, "cohort_month").select("cohort_month", "month_offset", "buyers",
-                                                     "cohort_size")
+    by_cohort = Window.partitionBy("cohort_month")
+    return counts.select(
+        "cohort_month", "month_offset", "buyers",
+        F.max(F.when(F.col("month_offset") == 0, F.col("buyers"))).over(by_cohort)
+        .alias("cohort_size"))
 
 
 def _seller_revenue(spark: SparkSession, base: str) -> DataFrame:

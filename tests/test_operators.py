@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from commerce_marts.operators.asof import asof_lookup, carry_forward, day_span
+from commerce_marts.operators.asof import carry_forward, daily_series, day_span
 from commerce_marts.operators.components import connected_components
 from commerce_marts.operators.dedup import dedup_keep_first, dedup_keep_last, load_counts
 from commerce_marts.operators.history import (date_range_chunks, history_upsert, lookback_window,
@@ -87,9 +87,14 @@ def test_carry_forward_and_asof_lookup(spark):
     got = {r.day.day: (r.pd.day if r.pd else None, r.exchange_rate) for r in cal.collect()}
     assert got[1] == (None, None) and got[3] == (3, 0.3) and got[5] == (3, 0.3)
     assert got[6] == (6, 0.6) and got[8] == (6, 0.6)
-    facts = spark.createDataFrame([(dt.date(2020, 1, 4),), (dt.date(2020, 1, 9),)], "d date")
-    looked = {r.d.day: r.exchange_rate for r in asof_lookup(facts, "d", cal).collect()}
-    assert looked == {4: 0.3, 9: None}
+    series = daily_series(points, "pd", ["exchange_rate"])
+    assert (series.first_day, series.last_day, series.days) == (dt.date(2020, 1, 3),
+                                                               dt.date(2020, 1, 6), 4)
+    facts = spark.createDataFrame([(dt.date(2020, 1, d),) for d in (1, 4, 6, 9)], "d date")
+    looked = {r.d.day: r.exchange_rate for r in series.lookup(facts, "d").collect()}
+    assert looked == {1: None, 4: 0.3, 6: 0.6, 9: 0.6}
+    small = {r.d.day: r.exchange_rate for r in series.lookup(facts, "d", max_broadcast_rows=1).collect()}
+    assert small == looked
 
 
 def _components_brute_force(edges, nodes):
