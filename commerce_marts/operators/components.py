@@ -45,15 +45,15 @@ def _small_star(canon: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(canon: DataFrame) -> bool:
-    """True when every node links only to its component's smallest node."""
-    multi_parent = (canon.groupBy("hi").agg(F.count(F.lit(1)).alias("n"))
-                         .where(F.col("n") > 1).limit(1).count())
-    if multi_parent:
-        return False
-    chained = (canon.select(F.col("lo").alias("node"))
-                    .join(canon.select(F.col("hi").alias("node")), "node", "left_semi")
-                    .limit(1).count())
-    return chained == 0
+    """True when every node links only to its component's smallest node: no node has two
+    smaller neighbours, and no node with a smaller neighbour has a larger one. One
+    aggregation over the edge ends decides both."""
+    ends = (canon.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .unionByName(canon.select(F.col("lo").alias("node"), F.lit(0).alias("up"),
+                                      F.lit(1).alias("down"))))
+    degrees = ends.groupBy("node").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    bad = degrees.where((F.col("up") > 1) | ((F.col("up") >= 1) & (F.col("down") >= 1)))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:

@@ -156,9 +156,17 @@ def customer_identity_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def first_geo_per_zip(ordered_geo: DataFrame) -> DataFrame:
     """One coordinate per zip prefix: the first row of the zip in read order (``_file``,
-    ``_row``), whatever comes later. Stable under any partitioning."""
-    return dedup_keep_first(ordered_geo, ["geolocation_zip_code_prefix"], ["_file", "_row"],
-                            ["geolocation_lat", "geolocation_lng"])
+    ``_row``), whatever comes later. Stable under any partitioning.
+
+    Two steps keep the heavy one a hash aggregation: per (zip, file) the row with the smallest
+    row index (fixed-width buffers, combined map-side, so a hot zip is reduced inside each
+    task), then per zip the entry of the first file, over the few files a zip appears in.
+    """
+    zip_col = "geolocation_zip_code_prefix"
+    per_file = ordered_geo.groupBy(zip_col, "_file").agg(
+        F.min_by("geolocation_lat", "_row").alias("geolocation_lat"),
+        F.min_by("geolocation_lng", "_row").alias("geolocation_lng"))
+    return dedup_keep_first(per_file, [zip_col], ["_file"], ["geolocation_lat", "geolocation_lng"])
 
 
 def geolocation_first_per_zip(spark: SparkSession, base: str) -> DataFrame:
