@@ -34,7 +34,7 @@ def monthly_buyers_approx(spark: SparkSession, base: str) -> DataFrame:
 def price_quantiles_by_category_approx(spark: SparkSession, base: str) -> DataFrame:
     items = facts.items(spark, base, "product_id", "price").where(F.col("price").isNotNull())
     categories = stage_products(read_table(spark, base, "products")).select(
-        "product_id", "category_name").dropDuplicates(["product_id"])
+        "product_id", "category_name").distinct()
     priced = items.join(categories, "product_id")
     q = F.percentile_approx("price", [0.5, 0.9], QUANTILE_ACCURACY)
     return (priced.groupBy("category_name")

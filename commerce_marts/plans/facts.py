@@ -2,9 +2,9 @@
 
 Raw tables carry exact repeats. Every report counts a repeated row once, so each fact frame
 here projects the columns a report needs (always including the full row key, under which
-equal rows are copies) and removes repeats. Frames keyed by order are de-duplicated after
-hash-partitioning on ``order_id`` alone: that partitioning satisfies the de-duplication, the
-later per-order aggregation and the join to orders, so one shuffle serves all three.
+equal rows are copies) and removes repeats. De-duplication combines map-side and shuffles on
+all projected columns, so even an order, seller or person holding a large share of the rows
+is spread over many tasks; per-order aggregations then combine map-side again.
 """
 
 from __future__ import annotations
@@ -21,38 +21,35 @@ from commerce_marts.sources.tables import read_table
 UNKNOWN_STATE = "(unknown)"
 
 
-def distinct_by(df: DataFrame, columns: Sequence[str], cluster: str | None = None) -> DataFrame:
-    """The distinct rows of ``columns``; optionally clustered by one key column first."""
-    projected = df.select(*columns)
-    if cluster is not None:
-        projected = projected.repartition(cluster)
-    return projected.dropDuplicates(list(columns))
+def distinct_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct rows of ``columns``."""
+    return df.select(*columns).dropDuplicates(list(columns))
 
 
 def orders(spark: SparkSession, base: str, *columns: str) -> DataFrame:
     """Distinct orders with ``order_id`` and the requested columns."""
     cols = ["order_id", *[c for c in columns if c != "order_id"]]
-    return distinct_by(read_table(spark, base, "order_headers"), cols, cluster="order_id")
+    return distinct_by(read_table(spark, base, "order_headers"), cols)
 
 
 def items(spark: SparkSession, base: str, *columns: str) -> DataFrame:
     """Distinct order items: (order_id, order_item_id) plus the requested columns."""
     cols = ["order_id", "order_item_id",
             *[c for c in columns if c not in ("order_id", "order_item_id")]]
-    return distinct_by(read_table(spark, base, "order_items"), cols, cluster="order_id")
+    return distinct_by(read_table(spark, base, "order_items"), cols)
 
 
 def payments(spark: SparkSession, base: str, *columns: str) -> DataFrame:
     cols = ["order_id", "payment_sequential",
             *[c for c in columns if c not in ("order_id", "payment_sequential")]]
-    return distinct_by(read_table(spark, base, "order_payments"), cols, cluster="order_id")
+    return distinct_by(read_table(spark, base, "order_payments"), cols)
 
 
 def reviews(spark: SparkSession, base: str, *columns: str) -> DataFrame:
     """Distinct reviews per (review_id, order_id); a review shared by orders counts per order."""
     cols = ["review_id", "order_id",
             *[c for c in columns if c not in ("review_id", "order_id")]]
-    return distinct_by(read_table(spark, base, "order_reviews"), cols, cluster="order_id")
+    return distinct_by(read_table(spark, base, "order_reviews"), cols)
 
 
 def customers(spark: SparkSession, base: str, *columns: str) -> DataFrame:

@@ -75,7 +75,7 @@ def seller_customer_distance(spark: SparkSession, base: str) -> DataFrame:
         F.col("geolocation_zip_code_prefix").alias("_zip"),
         F.col("geolocation_lat").alias("_lat"), F.col("geolocation_lng").alias("_lng"))
     sellers = (read_table(spark, base, "sellers").select("seller_id", "seller_zip_code_prefix")
-               .dropDuplicates(["seller_id"]))
+               .distinct())
     seller_at = (sellers.join(coords, F.col("seller_zip_code_prefix") == F.col("_zip"))
                  .select("seller_id", F.col("_lat").alias("s_lat"), F.col("_lng").alias("s_lng")))
     customer_at = (facts.customers(spark, base, "customer_zip_code_prefix")

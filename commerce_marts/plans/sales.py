@@ -83,7 +83,7 @@ def seller_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 def _product_categories(spark: SparkSession, base: str) -> DataFrame:
     return stage_products(read_table(spark, base, "products")).select(
-        "product_id", "category_name").dropDuplicates(["product_id"])
+        "product_id", "category_name").distinct()
 
 
 def category_sales_english(spark: SparkSession, base: str) -> DataFrame:
@@ -105,7 +105,7 @@ def category_sales_english(spark: SparkSession, base: str) -> DataFrame:
                     .agg(F.avg(F.col("review_score").cast("double")).alias("avg_review_score")))
     english = broadcast_if_small(
         stage_product_category_translation(read_table(spark, base, "category_translation"))
-        .dropDuplicates(["product_category_name"])
+        .distinct()
         .withColumnRenamed("product_category_name", "category_name"))
     return (sales.join(english, "category_name", "left").join(review_means, "category_name", "left")
             .select("category_name", "category_name_english", "items", "revenue_brl",
@@ -163,15 +163,15 @@ def repeat_buyers(spark: SparkSession, base: str) -> DataFrame:
 def monthly_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     """Buyers per first-purchase cohort month and months since, with the cohort's size.
 
-    Person-months are clustered by person once; the cohort month is a window over that same
-    partitioning, so finding it needs no further shuffle. Every person buys in their cohort
-    month, so the cohort size is the offset-0 buyer count.
+    Distinct person-months are found with map-side combining, so a person with very many
+    orders reaches the per-person window as at most one row per month. Every person buys in
+    their cohort month, so the cohort size is the offset-0 buyer count.
     """
     orders = facts.with_person(facts.orders(spark, base, "customer_id",
                                             "order_purchase_timestamp"), spark, base)
     person_months = (orders.select(
         "customer_unique_id", utc_month(F.col("order_purchase_timestamp")).alias("month"))
-        .repartition("customer_unique_id").dropDuplicates(["customer_unique_id", "month"]))
+        .dropDuplicates(["customer_unique_id", "month"]))
     by_person = Window.partitionBy("customer_unique_id")
     active = (person_months.withColumn("cohort_month", F.min("month").over(by_person))
               .withColumn("month_offset",
