@@ -25,12 +25,15 @@ def mask_constant() -> Column:
     return F.lit(MASK)
 
 
-def generalize_address(c: Column) -> Column:
+def generalize_address(c: Column, strict: bool = False) -> Column:
     """Text after the first comma, up to the next line feed or the end, trimmed.
 
-    NULL when the address is NULL or holds no comma; 'abc,' gives ''. Keeps whatever follows
-    the street (house number, coordinates) -- see ``city_level_address`` for the strict form.
+    NULL when the address is NULL or holds no comma; 'abc,' gives ''. This keeps whatever
+    follows the street (a house number, the coordinates). ``strict=True`` returns only
+    'city - state, zip' instead (``city_level_address``).
     """
+    if strict:
+        return city_level_address(c)
     after_comma = F.get(F.regexp_extract_all(c, F.lit(r",([^\n]*)"), 1), 0)
     return trim_text(after_comma)
 

@@ -1,10 +1,9 @@
 """Text cleaning expressions. Every function maps Column -> Column and stays JVM-side."""
 
-from __future__ import annotations
-
 import unicodedata
 from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +32,11 @@ def upper_trimmed(c: Column) -> Column:
     return F.upper(trim_text(c))
 
 
+def normalize_case(c: Column, upper: bool = False) -> Column:
+    """Trim, then lower case (emails) or upper case (state codes)."""
+    return upper_trimmed(c) if upper else lower_trimmed(c)
+
+
 @lru_cache(maxsize=1)
 def _decomposition_table() -> tuple[str, str]:
     """Pairs (precomposed, base letter) for every BMP character whose canonical
@@ -79,3 +83,20 @@ def flatten_newlines(c: Column) -> Column:
 def fill_default(c: Column, default: str = "unknown") -> Column:
     """Replace NULL by a default; empty strings stay."""
     return F.coalesce(c, F.lit(default))
+
+
+def _strip_marks(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: None if t is None else "".join(
+        ch for ch in unicodedata.normalize("NFD", t) if not unicodedata.category(ch).startswith("M")))
+
+
+@lru_cache(maxsize=1)
+def _nfd_fold_udf():
+    return F.pandas_udf(_strip_marks, "string")
+
+
+def fold_accents_any_script(c: Column) -> Column:
+    """Like ``fold_accents`` but with full canonical decomposition for every script (Hangul,
+    characters outside the Basic Multilingual Plane). Runs as an Arrow-batched pandas UDF, so
+    it is slower than ``fold_accents``; use it only where text needs it."""
+    return F.lower(_nfd_fold_udf()(trim_text(c)))

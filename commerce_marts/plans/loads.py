@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commerce_marts.operators.dedup import load_counts as table_load_counts
-from commerce_marts.sources.catalog import DEFAULT_PREFIX, publish_table
+from commerce_marts.sources.catalog import DEFAULT_PREFIX, table_overwrite
 from commerce_marts.sources.csv import csv_load_declared, csv_load_inferred
 from commerce_marts.sources.tables import read_table
 
@@ -63,8 +63,8 @@ def raw_bulk_load(spark: SparkSession, files: Sequence[str],
     counts = []
     for path in files:
         name = raw_table_name(path)
-        table = publish_table(load_file(spark, name, path, schemas, required), name,
-                              layer=RAW_LAYER, tags=("raw",), prefix=prefix)
+        table = table_overwrite(load_file(spark, name, path, schemas, required), name,
+                                layer=RAW_LAYER, prefix=prefix)
         counts.append(spark.table(table).agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded"))
                       .select(F.lit(name).alias("table_name"), "rows_loaded"))
     return reduce(DataFrame.unionByName, counts)

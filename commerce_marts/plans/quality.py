@@ -399,35 +399,43 @@ def orphan_child_keys(spark: SparkSession, base: str) -> DataFrame:
                     F.col("rows").cast("bigint")))
 
 
-def primary_key_report(spark: SparkSession, base: str) -> DataFrame:
-    """NULLs and duplicates of the five staging primary keys; reported, never blocking."""
-    frames = BuildFrames(spark, base)
-    parts = []
-    for model, key in PRIMARY_KEYS:
-        counts = frames.model(model).groupBy(F.col(key).alias("k")).agg(
-            F.count(F.lit(1)).alias("n"))
-        parts.append(counts.agg(
-            F.lit(model).alias("model_name"), F.lit(key).alias("key_column"),
+def check_primary_key(df: DataFrame, key: str, model_name: str = "") -> DataFrame:
+    """One row: NULL key rows, duplicated key values and the rows holding them, passed.
+    Both checks come from one aggregation by key (map-side combined)."""
+    counts = df.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    return (counts.agg(
+            F.lit(model_name).alias("model_name"), F.lit(key).alias("key_column"),
             F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0))
             .cast("bigint").alias("null_rows"),
             F.count(F.when(F.col("k").isNotNull() & (F.col("n") > 1), 1))
             .cast("bigint").alias("duplicate_values"),
             F.coalesce(F.sum(F.when(F.col("k").isNotNull() & (F.col("n") > 1), F.col("n"))),
-                       F.lit(0)).cast("bigint").alias("duplicate_rows")))
-    report = reduce(DataFrame.unionByName, parts)
-    return report.withColumn("passed", (F.col("null_rows") == 0)
-                             & (F.col("duplicate_values") == 0) & (F.col("duplicate_rows") == 0))
+                       F.lit(0)).cast("bigint").alias("duplicate_rows"))
+            .withColumn("passed", (F.col("null_rows") == 0) & (F.col("duplicate_values") == 0)
+                        & (F.col("duplicate_rows") == 0)))
+
+
+def primary_key_report(spark: SparkSession, base: str) -> DataFrame:
+    """NULLs and duplicates of the five staging primary keys; reported, never blocking."""
+    frames = BuildFrames(spark, base)
+    return reduce(DataFrame.unionByName, [check_primary_key(frames.model(m), k, m)
+                                          for m, k in PRIMARY_KEYS])
 
 
 def foreign_key_report(spark: SparkSession, base: str) -> DataFrame:
-    """Child rows without a parent for the nine staging foreign keys; never blocking.
+    """Child rows without a parent for the nine staging foreign keys; never blocking."""
+    return check_foreign_keys(BuildFrames(spark, base))
 
-    Each child and parent model is scanned once for all of its keys, and all nine checks
-    share one pre-aggregated anti join."""
-    frames = BuildFrames(spark, base)
+
+def check_foreign_keys(frames: "BuildFrames", keys=FOREIGN_KEYS) -> DataFrame:
+    """Orphan rows per declared foreign key (child model, column, parent model, column).
+
+    Each child and parent model is scanned once for all of its keys, and all checks share
+    one pre-aggregated anti join."""
+    spark = frames.spark
     child_cols: dict[str, list[tuple[str, str]]] = {}
     parent_cols: dict[str, list[tuple[str, str]]] = {}
-    for i, (child, ccol, parent, pcol) in enumerate(FOREIGN_KEYS):
+    for i, (child, ccol, parent, pcol) in enumerate(keys):
         child_cols.setdefault(child, []).append((str(i), ccol))
         parent_cols.setdefault(parent, []).append((str(i), pcol))
     children = reduce(DataFrame.unionByName, [_key_pairs(frames.model(m), cols)
@@ -436,7 +444,7 @@ def foreign_key_report(spark: SparkSession, base: str) -> DataFrame:
                                              for m, cols in parent_cols.items()])
     orphans = (orphan_counts(children, parents).groupBy("test_key")
                .agg(F.sum("rows").cast("bigint").alias("orphan_rows")))
-    spec = spark.createDataFrame([(str(i), *fk) for i, fk in enumerate(FOREIGN_KEYS)],
+    spec = spark.createDataFrame([(str(i), *fk) for i, fk in enumerate(keys)],
                                  "test_key string, child_model string, child_column string, "
                                  "parent_model string, parent_column string")
     return (spec.join(orphans, "test_key", "left")

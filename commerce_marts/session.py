@@ -56,3 +56,25 @@ def job_output(spark: SparkSession, job: str, *inputs: str) -> str:
     """Output folder of a job over the given inputs, below the warehouse root."""
     tag = hashlib.sha1("\n".join(inputs).encode("utf-8")).hexdigest()[:12]
     return storage_path(spark, "outputs", f"{job}-{tag}")
+
+
+# Settings these jobs are planned for on a cluster: adaptive execution re-plans joins from
+# runtime sizes (broadcasting small sides, splitting skewed partitions) and coalesces small
+# shuffle partitions; the RocksDB state store keeps streaming de-duplication state off-heap.
+CLUSTER_SETTINGS: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def with_cluster_settings(builder: SparkSession.Builder,
+                          overrides: dict[str, str] | None = None) -> SparkSession.Builder:
+    """Apply ``CLUSTER_SETTINGS`` (and any overrides) to a session builder."""
+    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        builder = builder.config(key, value)
+    return builder

@@ -65,6 +65,12 @@ def publish_table(df: DataFrame, name: str, layer: str | None = CORE_LAYER,
     return f"{database}.{name}"
 
 
+def table_overwrite(df: DataFrame, name: str, layer: str = "raw",
+                    prefix: str = DEFAULT_PREFIX) -> str:
+    """Truncate and reload a raw table, so reruns add no duplicates."""
+    return publish_table(df, name, layer=layer, tags=(layer,), prefix=prefix)
+
+
 def publish_restricted(df: DataFrame, name: str, prefix: str = DEFAULT_PREFIX,
                        location_root: str | None = None) -> str:
     """Publish a clear-PII mart into the restricted database, stored under its own root and

@@ -30,3 +30,19 @@ def read_ordered(spark: SparkSession, base: str, name: str) -> DataFrame:
     df = read_table(spark, base, name)
     return df.select("*", df["_metadata.file_path"].alias("_file"),
                      df["_metadata.row_index"].alias("_row"))
+
+
+def table_scan(spark: SparkSession, layer: str, name: str, base: str | None = None,
+               prefix: str = "commerce") -> DataFrame:
+    """Read a table by layer and logical name.
+
+    ``raw`` reads the raw table below ``base``; ``staging`` builds the staging model from the
+    raw tables below ``base``; any other layer reads the published table
+    ``<prefix>_<layer>.<name>`` from the catalog.
+    """
+    if layer == "raw":
+        return read_table(spark, base, name)
+    if layer == "staging":
+        from commerce_marts.plans.staging import staged
+        return staged(spark, base, name)
+    return spark.table(f"{prefix}_{layer}.{name}")

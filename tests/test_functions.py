@@ -124,3 +124,18 @@ def test_utc_calendar_ignores_session_zone(spark):
     assert row["d"] == dt.date(2018, 3, 31)
     assert row["m"] == dt.date(2018, 3, 1)
     assert row["h"] == int(dt.datetime(2018, 3, 31, 23, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_case_normalisation_and_strict_generalisation(spark):
+    from commerce_marts.functions.text import normalize_case
+    assert one(spark, lambda c: normalize_case(c, upper=True), " sp\t") == "SP"
+    assert one(spark, normalize_case, " A@B.COM ") == "a@b.com"
+    assert one(spark, lambda c: generalize_address(c, strict=True), ADDRESS) == "Niterói - RJ, 24020"
+
+
+@pytest.mark.parametrize("raw,expected", [
+    ("São Paulo", "sao paulo"), ("Ἀθῆναι", "αθηναι"), ("한", unicodedata.normalize("NFD", "한")),
+    (None, None)])
+def test_fold_accents_any_script(spark, raw, expected):
+    from commerce_marts.functions.text import fold_accents_any_script
+    assert one(spark, fold_accents_any_script, raw) == expected

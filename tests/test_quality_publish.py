@@ -120,3 +120,13 @@ def test_restricted_mart_is_stored_apart(spark, small):
     assert table_tags(spark, "commerce_core.dim_customers_anonymized") == ["analytics"]
     assert table_tags(spark, "commerce_restricted.dim_customers_crm") == ["pii", "sensitive"]
     assert DataTest is not None
+
+
+def test_primary_key_check_and_table_scan(spark, small):
+    from commerce_marts.plans.quality import check_primary_key
+    from commerce_marts.sources.tables import table_scan
+    df = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "k string")
+    row = check_primary_key(df, "k", "m").first()
+    assert (row.null_rows, row.duplicate_values, row.duplicate_rows, row.passed) == (1, 1, 2, False)
+    assert table_scan(spark, "raw", "sellers", small).count() == \
+        table_scan(spark, "staging", "stg_sellers", small).count()
