@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commerce_marts.functions.casts import cents
+from commerce_marts.functions.text import upper_trimmed
 from commerce_marts.plans import facts
 from commerce_marts.plans.customers import geolocation_first_per_zip
-from commerce_marts.plans.staging import stage_geolocation, stage_sellers, staging_ctes
+from commerce_marts.plans.staging import TRIM_SQL, stage_geolocation, stage_sellers, staging_ctes
 from commerce_marts.sources.tables import read_table
 
 # Bounding box of the country's territory, bounds included.
@@ -108,3 +110,36 @@ SELLER_CITY_GEO_MISMATCH_SQL = (
       "= s.seller_zip_code_prefix AND g.state = s.seller_state) AS state_found FROM stg_sellers s "
       "WHERE EXISTS (SELECT 1 FROM stg_geolocation g WHERE g.geolocation_zip_code_prefix = "
       "s.seller_zip_code_prefix)) SELECT * FROM checked WHERE NOT city_found OR NOT state_found")
+
+
+def state_shipping_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, items and freight per (seller state, customer state) route, to see where goods
+    travel and what shipping costs on each route.
+
+    States are trimmed and upper-cased; items whose seller or customer record is missing are
+    left out. The dominant route is reduced map-side like any other group."""
+    sellers = stage_sellers(read_table(spark, base, "sellers")).select("seller_id", "seller_state")
+    customers = facts.customers(spark, base, "customer_state").select(
+        "customer_id", upper_trimmed(F.col("customer_state")).alias("customer_state"))
+    items = (facts.items(spark, base, "seller_id", "freight_value")
+             .join(facts.orders(spark, base, "customer_id"), "order_id")
+             .join(customers, "customer_id").join(sellers, "seller_id"))
+    zero = F.lit(0).cast("decimal(38,2)")
+    return (items.groupBy("seller_state", "customer_state")
+            .agg(F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("items"),
+                 F.sum(F.coalesce(cents(F.col("freight_value")), zero)).cast("decimal(38,2)")
+                 .alias("freight_brl"),
+                 F.avg("freight_value").alias("avg_freight")))
+
+
+STATE_SHIPPING_FLOWS_SQL = (
+    staging_ctes("stg_sellers")
+    + ", orders AS (SELECT DISTINCT order_id, customer_id FROM order_headers), "
+      "items AS (SELECT DISTINCT order_id, order_item_id, seller_id, freight_value FROM order_items), "
+      "cust AS (SELECT DISTINCT customer_id, upper(" + TRIM_SQL.format("customer_state")
+    + ") AS customer_state FROM customer_places) "
+      "SELECT s.seller_state, c.customer_state, CAST(count(DISTINCT i.order_id) AS BIGINT) AS orders, "
+      "CAST(count(*) AS BIGINT) AS items, CAST(sum(coalesce(ROUND(CAST(i.freight_value AS "
+      "DECIMAL(38,9)), 2), 0)) AS DECIMAL(38,2)) AS freight_brl, avg(i.freight_value) AS avg_freight "
+      "FROM items i JOIN orders o ON o.order_id = i.order_id JOIN cust c ON c.customer_id = o.customer_id "
+      "JOIN stg_sellers s ON s.seller_id = i.seller_id GROUP BY 1, 2")

@@ -420,3 +420,28 @@ ORDER_PAYMENT_RECONCILIATION_SQL = (
     "LEFT JOIN item_totals t ON t.order_id = o.order_id LEFT JOIN paid p ON p.order_id = o.order_id) "
     "SELECT order_id, items_total, paid_total, CAST(paid_total - items_total AS DECIMAL(38,2)) "
     "AS difference, item_rows, payment_rows FROM x WHERE abs(paid_total - items_total) > 0.01")
+
+
+def seller_dispatch_delays(spark: SparkSession, base: str) -> DataFrame:
+    """Per seller and purchase month: items, items handed to the carrier after their shipping
+    limit date, and that share, to rank sellers on dispatch discipline.
+
+    Items of orders without a carrier hand-over time count as items, not as late ones."""
+    items = facts.items(spark, base, "seller_id", "shipping_limit_date")
+    orders = facts.orders(spark, base, "order_purchase_timestamp", "order_delivered_carrier_date")
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    return (items.join(orders, "order_id")
+            .groupBy("seller_id", utc_month(F.col("order_purchase_timestamp")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("items"),
+                 F.count(F.when(late, 1)).alias("late_dispatch_items"))
+            .withColumn("late_share", F.col("late_dispatch_items") / F.col("items")))
+
+
+SELLER_DISPATCH_DELAYS_SQL = (
+    f"WITH {_ORDERS}, items AS (SELECT DISTINCT order_id, order_item_id, seller_id, "
+    "shipping_limit_date FROM order_items) SELECT i.seller_id, "
+    + sql.utc_month("o.order_purchase_timestamp") + " AS month, CAST(count(*) AS BIGINT) AS items, "
+    "CAST(count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date) AS BIGINT) "
+    "AS late_dispatch_items, count(*) FILTER (WHERE o.order_delivered_carrier_date > "
+    "i.shipping_limit_date) / count(*) AS late_share FROM items i "
+    "JOIN orders o ON o.order_id = i.order_id GROUP BY 1, 2")

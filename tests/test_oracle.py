@@ -61,6 +61,8 @@ CASES = [
     ("geolocation_coordinate_outliers", geo.geolocation_coordinate_outliers,
      geo.GEOLOCATION_COORDINATE_OUTLIERS_SQL),
     ("seller_city_geo_mismatch", geo.seller_city_geo_mismatch, geo.SELLER_CITY_GEO_MISMATCH_SQL),
+    ("seller_dispatch_delays", sales.seller_dispatch_delays, sales.SELLER_DISPATCH_DELAYS_SQL),
+    ("state_shipping_flows", geo.state_shipping_flows, geo.STATE_SHIPPING_FLOWS_SQL),
 ]
 
 
