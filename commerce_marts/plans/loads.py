@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commerce_marts.operators.dedup import load_counts as table_load_counts
-from commerce_marts.sources.catalog import DEFAULT_PREFIX, table_overwrite
+from commerce_marts.session import storage_path
+from commerce_marts.sources.catalog import DEFAULT_PREFIX, publish_table, table_overwrite
 from commerce_marts.sources.csv import csv_load_declared, csv_load_inferred
 from commerce_marts.sources.tables import read_table
 
@@ -33,6 +34,9 @@ DECLARED_SCHEMAS: dict[str, T.StructType] = {
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {"customer_pii": ("customer_id",)}
 
 RAW_LAYER = "raw"
+# Raw files holding clear personal data; their raw tables live in the restricted store.
+PII_FILES = frozenset({"customer_pii"})
+RESTRICTED_RAW_LAYER = "raw_restricted"
 
 
 def raw_table_name(path: str) -> str:
@@ -58,13 +62,21 @@ def raw_bulk_load(spark: SparkSession, files: Sequence[str],
     """Load each file into its raw table in '<prefix>_raw', replacing old contents.
 
     Returns table_name and rows_loaded, counted on the table read back after the write. A
-    NULL in a required column fails that file's load before its table is touched.
+    NULL in a required column fails that file's load before its table is touched. Files with
+    clear personal data load into '<prefix>_raw_restricted', stored under the restricted
+    root and tagged 'pii' and 'sensitive' like the CRM mart.
     """
     counts = []
     for path in files:
         name = raw_table_name(path)
-        table = table_overwrite(load_file(spark, name, path, schemas, required), name,
-                                layer=RAW_LAYER, prefix=prefix)
+        df = load_file(spark, name, path, schemas, required)
+        if name in PII_FILES:
+            root = storage_path(spark, "restricted", f"{prefix}_{RESTRICTED_RAW_LAYER}.db")
+            table = publish_table(df, name, layer=RESTRICTED_RAW_LAYER,
+                                  tags=("raw", "pii", "sensitive"), prefix=prefix,
+                                  location_root=root)
+        else:
+            table = table_overwrite(df, name, layer=RAW_LAYER, prefix=prefix)
         counts.append(spark.table(table).agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded"))
                       .select(F.lit(name).alias("table_name"), "rows_loaded"))
     return reduce(DataFrame.unionByName, counts)

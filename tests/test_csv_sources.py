@@ -77,6 +77,12 @@ def test_bulk_load_replaces_tables(spark, scratch):
     assert raw_table_name("/x/y/order_items.csv") == "order_items"
     assert spark.table("loadtest_raw.category_translation").columns == [
         "product_category_name", "product_category_name_english"]
+    pii = _write(folder, "customer_pii.csv", b"a,b,c,d,e,f,g\nc1,x,y,z,w,v,u\n")
+    loaded = {r.table_name: r.rows_loaded for r in raw_bulk_load(spark, [pii], prefix="loadtest").collect()}
+    assert loaded == {"customer_pii": 1}
+    from commerce_marts.sources.catalog import table_tags
+    assert table_tags(spark, "loadtest_raw_restricted.customer_pii") == ["raw", "pii", "sensitive"]
+    assert not spark.catalog.tableExists("loadtest_raw.customer_pii")
 
 
 def test_rate_answers_flatten_skips_bad_bodies(spark):
