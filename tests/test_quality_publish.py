@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commerce_marts.plans.publish import validated_publish
-from commerce_marts.plans.quality import (DataTest, BuildFrames, check_accepted_values,
+from commerce_marts.plans.quality import (BuildFrames, check_accepted_values,
                                           check_contract, check_relationships, check_unique,
                                           run_tests, TESTS)
 from commerce_marts.sources.catalog import table_tags
@@ -119,7 +119,6 @@ def test_restricted_mart_is_stored_apart(spark, small):
         != loc(core).replace("file:", "")
     assert table_tags(spark, "commerce_core.dim_customers_anonymized") == ["analytics"]
     assert table_tags(spark, "commerce_restricted.dim_customers_crm") == ["pii", "sensitive"]
-    assert DataTest is not None
 
 
 def test_primary_key_check_and_table_scan(spark, small):
