@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_marts.functions.casts import cents
-from commerce_marts.functions.text import upper_trimmed
+from commerce_marts.functions.casts import cast_zip, cents
+from commerce_marts.functions.text import fold_accents, upper_trimmed
 from commerce_marts.plans import facts
 from commerce_marts.plans.customers import geolocation_first_per_zip
-from commerce_marts.plans.staging import TRIM_SQL, stage_geolocation, stage_sellers, staging_ctes
+from commerce_marts.plans.staging import TRIM_SQL, stage_sellers, staging_ctes
 from commerce_marts.sources.tables import read_table
 
 # Bounding box of the country's territory, bounds included.
@@ -48,16 +48,21 @@ def geolocation_coordinate_outliers(spark: SparkSession, base: str) -> DataFrame
 
 def seller_city_geo_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Sellers whose cleaned city or state does not occur among their zip's geolocation rows
-    (sellers whose zip has no geolocation rows are left out)."""
+    (sellers whose zip has no geolocation rows are left out).
+
+    Geolocation repeats each (zip, city) spelling many times, so the distinct raw pairs are
+    found first (map-side combined) and only those are cleaned, which is the same as cleaning
+    every row and then de-duplicating."""
     sellers = stage_sellers(read_table(spark, base, "sellers"))
-    geo = stage_geolocation(read_table(spark, base, "geolocation"))
-    zips = geo.select(F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix")).distinct()
-    cities = (geo.select(F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix"),
-                         F.col("city").alias("seller_city")).distinct()
-              .withColumn("city_found", F.lit(True)))
-    states = (geo.select(F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix"),
-                         F.col("state").alias("seller_state")).distinct()
-              .withColumn("state_found", F.lit(True)))
+    raw = read_table(spark, base, "geolocation")
+    zip_text = cast_zip(F.col("geolocation_zip_code_prefix")).alias("seller_zip_code_prefix")
+    zips = raw.select("geolocation_zip_code_prefix").distinct().select(zip_text)
+    cities = (raw.select("geolocation_zip_code_prefix", "geolocation_city").distinct()
+              .select(zip_text, fold_accents(F.col("geolocation_city")).alias("seller_city"))
+              .distinct().withColumn("city_found", F.lit(True)))
+    states = (raw.select("geolocation_zip_code_prefix", "geolocation_state").distinct()
+              .select(zip_text, upper_trimmed(F.col("geolocation_state")).alias("seller_state"))
+              .distinct().withColumn("state_found", F.lit(True)))
     checked = (sellers.join(zips, "seller_zip_code_prefix", "left_semi")
                .join(cities, ["seller_zip_code_prefix", "seller_city"], "left")
                .join(states, ["seller_zip_code_prefix", "seller_state"], "left")

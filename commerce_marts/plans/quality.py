@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from commerce_marts.plans.staging import CONTRACTS, MODELS, RAW_PREFIX, staging_ctes
+from commerce_marts.plans.staging import CONTRACTS, MODELS, PASS_THROUGH, RAW_PREFIX, staging_ctes
 from commerce_marts.sources.tables import read_table
 
 # Accepted values of the declared tests.
@@ -261,6 +261,20 @@ def _frame_of_table(frames: BuildFrames, table: str, tests: Sequence[DataTest])
 _VALUE_CHECKS = ("not_null", "unique", "accepted_values")
 
 
+def _twins(tests: Sequence[DataTest]) -> dict[str, str]:
+    """Staged test key -> raw test key, where the staged column passes the raw column through
+    unchanged and the raw table carries the same check: both see the same values."""
+    by_key = {(t.table_name, t.column_name, t.check_name, t.accepted): t.key for t in tests}
+    twins = {}
+    for t in tests:
+        source = PASS_THROUGH.get((t.table_name, t.column_name))
+        if source is not None and t.check_name in _VALUE_CHECKS:
+            raw_key = by_key.get((*source, t.check_name, t.accepted))
+            if raw_key is not None:
+                twins[t.key] = raw_key
+    return twins
+
+
 def _value_rows(frames: BuildFrames, tests: Sequence[DataTest]) -> DataFrame:
     """(test_key, value, rows) for the not-null, unique and accepted-values tests.
 
@@ -268,11 +282,13 @@ def _value_rows(frames: BuildFrames, tests: Sequence[DataTest]) -> DataFrame:
     exploded into one (test, value) pair per test that keeps it -- a not-null test keeps the
     row only when its column is NULL (value ''), a unique test keeps every non-NULL value, an
     accepted-values test keeps non-NULL rejected values -- and the pairs are grouped once,
-    combining map-side so a frequent value is reduced before the shuffle.
+    combining map-side so a frequent value is reduced before the shuffle. A staged test whose
+    column passes the raw column through is not emitted again: it takes its raw twin's rows.
     """
+    twins = _twins(tests)
     by_table: dict[str, list[DataTest]] = {}
     for t in tests:
-        if t.check_name in _VALUE_CHECKS:
+        if t.check_name in _VALUE_CHECKS and t.key not in twins:
             by_table.setdefault(t.raw_table, []).append(t)
     parts = []
     for table, ts in by_table.items():
@@ -292,7 +308,17 @@ def _value_rows(frames: BuildFrames, tests: Sequence[DataTest]) -> DataFrame:
         exploded = frame.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
         parts.append(exploded.where(F.col("value").isNotNull()))
     union = reduce(DataFrame.unionByName, parts)
-    return union.groupBy("test_key", "value").agg(F.count(F.lit(1)).alias("rows"))
+    counted = union.groupBy("test_key", "value").agg(F.count(F.lit(1)).alias("rows"))
+    if not twins:
+        return counted
+    shared: dict[str, list[str]] = {}
+    for twin, raw_key in twins.items():
+        shared.setdefault(raw_key, []).append(twin)
+    copies = F.create_map(*[x for raw_key, keys in shared.items()
+                            for x in (F.lit(raw_key), F.array(*[F.lit(k) for k in keys]))])
+    keys = F.concat(F.array(F.col("test_key")),
+                    F.coalesce(copies[F.col("test_key")], F.array().cast("array<string>")))
+    return counted.select(F.explode(keys).alias("test_key"), "value", "rows")
 
 
 def orphan_counts(children: DataFrame, parents: DataFrame) -> DataFrame:

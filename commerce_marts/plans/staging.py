@@ -56,6 +56,23 @@ CONTRACTS: dict[str, T.StructType] = {
                                ("longitude", _D), ("city", _S), ("state", _S)),
 }
 
+# Staged columns that pass a raw column through unchanged: (model, column) -> (table, column).
+PASS_THROUGH: dict[tuple[str, str], tuple[str, str]] = {
+    ("stg_customer_pii", "customer_id"): ("customer_pii", "customer_id"),
+    ("stg_order", "order_id"): ("order_headers", "order_id"),
+    ("stg_order", "customer_id"): ("order_headers", "customer_id"),
+    ("stg_order", "order_status"): ("order_headers", "order_status"),
+    ("stg_order_items", "order_id"): ("order_items", "order_id"),
+    ("stg_order_payments", "order_id"): ("order_payments", "order_id"),
+    ("stg_order_payments", "payment_type"): ("order_payments", "payment_type"),
+    ("stg_order_reviews", "order_id"): ("order_reviews", "order_id"),
+    ("stg_products", "product_id"): ("products", "product_id"),
+    ("stg_sellers", "seller_id"): ("sellers", "seller_id"),
+    ("stg_product_category_translation", "product_category_name"):
+        ("category_translation", "product_category_name"),
+    ("stg_exchange_rates", "source_currency"): ("exchange_rates", "source_currency"),
+}
+
 # Models whose contract is enforced at build time; products, rates and translations opt out.
 ENFORCED_CONTRACTS = tuple(CONTRACTS)
 
