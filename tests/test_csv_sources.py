@@ -95,3 +95,12 @@ def test_rate_answers_flatten_skips_bad_bodies(spark):
         "status int, body string")
     got = sorted((r.request_id, str(r.date), r.exchange_rate) for r in rates_json_flatten(df).collect())
     assert got == [(1, "2020-01-02", 0.25), (1, "2020-01-03", None)]
+
+
+def test_command_line_runs_a_job(spark, small, scratch):
+    from commerce_marts.__main__ import main
+    from commerce_marts.jobs import JOBS
+    out = os.path.join(tempfile.mkdtemp(dir=scratch), "funnel")
+    assert main(["run", "order_status_funnel", small, out]) == 0
+    assert spark.read.parquet(out).count() == JOBS["order_status_funnel"](spark, small).count()
+    assert len(JOBS) == 72
