@@ -20,7 +20,7 @@ from commerce_marts.plans.quality import (TESTS, ContractViolation, BuildFrames,
 from commerce_marts.plans.staging import CONTRACTS, MODELS
 from commerce_marts.sources.catalog import (CORE_LAYER, DEFAULT_PREFIX, RESTRICTED_LAYER,
                                             database_name, publish_restricted, publish_table,
-                                            table_exists)
+                                            publish_view, table_exists)
 
 
 @dataclass(frozen=True)
@@ -88,8 +88,11 @@ def core_marts_publish(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validated_publish(frames: BuildFrames, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Test, then publish each mart whose inputs passed. One status row per mart."""
+    """Stage, test, then publish each mart whose inputs passed. The staging models are exposed
+    as session views under their names. One status row per mart."""
     spark = frames.spark
+    for model in MODELS:
+        publish_view(frames.model(model), model)
     results = run_tests(frames, TESTS).collect()
     failed: dict[str, int] = {}
     for r in results:
