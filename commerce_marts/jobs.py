@@ -68,6 +68,7 @@ JOBS: dict[str, Job] = {
     "seller_city_geo_mismatch": geo.seller_city_geo_mismatch,
     "seller_customer_distance": geo.seller_customer_distance,
     "state_shipping_flows": geo.state_shipping_flows,
+    "freight_share_by_distance_band": geo.freight_share_by_distance_band,
     "monthly_buyers_approx": approx.monthly_buyers_approx,
     "price_quantiles_by_category_approx": approx.price_quantiles_by_category_approx,
     "low_score_review_classifier": learning.low_score_review_classifier,

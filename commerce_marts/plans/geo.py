@@ -148,3 +148,36 @@ STATE_SHIPPING_FLOWS_SQL = (
       "DECIMAL(38,9)), 2), 0)) AS DECIMAL(38,2)) AS freight_brl, avg(i.freight_value) AS avg_freight "
       "FROM items i JOIN orders o ON o.order_id = i.order_id JOIN cust c ON c.customer_id = o.customer_id "
       "JOIN stg_sellers s ON s.seller_id = i.seller_id GROUP BY 1, 2")
+
+
+# Upper bounds (km) of the distance bands for shipping-cost studies; the last band is open.
+DISTANCE_BANDS_KM = (100.0, 500.0, 1000.0, 2000.0)
+
+
+def distance_band(km: Column) -> Column:
+    """Band label of a distance: '0-100', '100-500', '500-1000', '1000-2000' or '2000+'."""
+    expr = F.when(km.isNull(), F.lit(None).cast("string"))
+    lower = 0.0
+    for upper in DISTANCE_BANDS_KM:
+        expr = expr.when(km < upper, F.lit(f"{lower:g}-{upper:g}"))
+        lower = upper
+    return expr.otherwise(F.lit(f"{lower:g}+"))
+
+
+def freight_share_by_distance_band(spark: SparkSession, base: str) -> DataFrame:
+    """Per seller-to-customer distance band: items, mean distance, mean freight, and freight as
+    a share of item price (sum of freight over sum of price), to price shipping by distance.
+
+    Built on the located items of ``seller_customer_distance``; items with a NULL price or
+    freight are left out of the sums, not of the item count."""
+    located = seller_customer_distance(spark, base)
+    prices = facts.items(spark, base, "price").select("order_id", "order_item_id", "price")
+    banded = (located.join(prices, ["order_id", "order_item_id"])
+              .withColumn("distance_band", distance_band(F.col("distance_km"))))
+    both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+    return (banded.groupBy("distance_band")
+            .agg(F.count(F.lit(1)).alias("items"),
+                 F.avg("distance_km").alias("avg_distance_km"),
+                 F.avg("freight_value").alias("avg_freight"),
+                 (F.sum(F.when(both, F.col("freight_value")))
+                  / F.sum(F.when(both, F.col("price")))).alias("freight_share")))

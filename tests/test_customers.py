@@ -87,3 +87,26 @@ def test_distance_matches_python_haversine(spark, small):
              + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lo2 - lo1) / 2) ** 2)
         assert math.isclose(r.distance_km, 2 * 6371.0 * math.asin(math.sqrt(a)), rel_tol=1e-9,
                             abs_tol=1e-6)
+
+
+def test_freight_bands_match_pandas(spark, small):
+    located = geo.seller_customer_distance(spark, small).toPandas()
+    items = read_table(spark, small, "order_items").toPandas().drop_duplicates()
+    rows = located.merge(items[["order_id", "order_item_id", "price"]], on=["order_id", "order_item_id"])
+
+    def band(km):
+        for lo, hi in ((0, 100), (100, 500), (500, 1000), (1000, 2000)):
+            if km < hi:
+                return f"{lo}-{hi}"
+        return "2000+"
+
+    rows["band"] = rows["distance_km"].map(band)
+    got = {r.distance_band: r for r in geo.freight_share_by_distance_band(spark, small).collect()}
+    assert set(got) == set(rows["band"])
+    for name, g in rows.groupby("band"):
+        both = g.dropna(subset=["price", "freight_value"])
+        r = got[name]
+        assert r["items"] == len(g)
+        assert math.isclose(r.avg_freight, g["freight_value"].mean(), rel_tol=1e-9)
+        assert math.isclose(r.freight_share, both["freight_value"].sum() / both["price"].sum(),
+                            rel_tol=1e-9)
