@@ -64,6 +64,7 @@ JOBS: dict[str, Job] = {
     "review_score_by_lateness": sales.review_score_by_lateness,
     "order_payment_reconciliation": sales.order_payment_reconciliation,
     "seller_dispatch_delays": sales.seller_dispatch_delays,
+    "review_text_engagement": sales.review_text_engagement,
     "geolocation_coordinate_outliers": geo.geolocation_coordinate_outliers,
     "seller_city_geo_mismatch": geo.seller_city_geo_mismatch,
     "seller_customer_distance": geo.seller_customer_distance,

@@ -17,8 +17,9 @@ from commerce_marts.operators.joins import broadcast_if_small
 from commerce_marts.plans import facts
 from commerce_marts.plans.quality import ORDER_STATUSES
 from commerce_marts.plans import reference_sql as sql
-from commerce_marts.plans.staging import (TRIM_SQL, stage_product_category_translation,
-                                          stage_products)
+from commerce_marts.plans.staging import (TRIM_SQL, stage_order_reviews,
+                                          stage_product_category_translation, stage_products,
+                                          staging_ctes)
 from commerce_marts.sources.tables import read_table
 
 
@@ -445,3 +446,34 @@ SELLER_DISPATCH_DELAYS_SQL = (
     "AS late_dispatch_items, count(*) FILTER (WHERE o.order_delivered_carrier_date > "
     "i.shipping_limit_date) / count(*) AS late_share FROM items i "
     "JOIN orders o ON o.order_id = i.order_id GROUP BY 1, 2")
+
+
+def review_text_engagement(spark: SparkSession, base: str) -> DataFrame:
+    """Per review creation month: reviews, how many carry a title or a message, how many
+    messages are empty, and the share with a message, to track how much customers write.
+
+    Uses the staged review text ('NaN' markers are NULL), distinct (review_id, order_id)."""
+    staged = stage_order_reviews(read_table(spark, base, "order_reviews"))
+    rv = staged.select("review_id", "order_id", "review_creation_date", "review_comment_title",
+                       "review_comment_message").distinct()
+    titled = F.col("review_comment_title").isNotNull() & (F.col("review_comment_title") != "")
+    written = (F.col("review_comment_message").isNotNull()
+               & (F.col("review_comment_message") != ""))
+    return (rv.groupBy(utc_month(F.col("review_creation_date")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count(F.when(titled, 1)).alias("with_title"),
+                 F.count(F.when(written, 1)).alias("with_message"),
+                 F.count(F.when(F.col("review_comment_message") == "", 1)).alias("empty_message"))
+            .withColumn("message_share", F.col("with_message") / F.col("reviews")))
+
+
+REVIEW_TEXT_ENGAGEMENT_SQL = (
+    staging_ctes("stg_order_reviews")
+    + ", rv AS (SELECT DISTINCT review_id, order_id, review_creation_date, review_comment_title, "
+      "review_comment_message FROM stg_order_reviews) SELECT "
+    + sql.utc_month("review_creation_date") + " AS month, CAST(count(*) AS BIGINT) AS reviews, "
+    "CAST(count(*) FILTER (WHERE review_comment_title <> '') AS BIGINT) AS with_title, "
+    "CAST(count(*) FILTER (WHERE review_comment_message <> '') AS BIGINT) AS with_message, "
+    "CAST(count(*) FILTER (WHERE review_comment_message = '') AS BIGINT) AS empty_message, "
+    "count(*) FILTER (WHERE review_comment_message <> '') / count(*) AS message_share "
+    "FROM rv GROUP BY 1")

@@ -63,6 +63,7 @@ CASES = [
     ("seller_city_geo_mismatch", geo.seller_city_geo_mismatch, geo.SELLER_CITY_GEO_MISMATCH_SQL),
     ("seller_dispatch_delays", sales.seller_dispatch_delays, sales.SELLER_DISPATCH_DELAYS_SQL),
     ("state_shipping_flows", geo.state_shipping_flows, geo.STATE_SHIPPING_FLOWS_SQL),
+    ("review_text_engagement", sales.review_text_engagement, sales.REVIEW_TEXT_ENGAGEMENT_SQL),
 ]
 
 
