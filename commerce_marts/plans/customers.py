@@ -17,7 +17,7 @@ from commerce_marts.functions.text import fold_accents
 from commerce_marts.operators.components import connected_components
 from commerce_marts.operators.dedup import dedup_keep_first
 from commerce_marts.plans.staging import TRIM_SQL, stage_customer_pii, staging_ctes
-from commerce_marts.session import job_output
+from commerce_marts.session import checkpoint_root, job_output
 from commerce_marts.sources.catalog import publish_restricted, publish_table
 from commerce_marts.sources.csv import csv_export, csv_load_declared
 from commerce_marts.sources.tables import read_ordered, read_table
@@ -128,21 +128,25 @@ def shared_email_hash_groups(spark: SparkSession, base: str) -> DataFrame:
 def identity_groups(security: DataFrame) -> DataFrame:
     """Connected components of customer ids linked by a shared email or phone hash.
 
-    Each hash links its holders to the smallest holder (a star, never all pairs), and the
-    components of those links are found in DataFrame rounds. Every customer id gets a row;
-    an unlinked id is its own group of size 1.
+    The cleaned data is read and hashed once: each row becomes (customer_id, hash) pairs
+    (plus one pair without a hash, so that customers without any keep a row), written once
+    as a checkpoint. Each hash then links its holders to its smallest holder (a star, never
+    all pairs), and the components of those links are found in DataFrame rounds. Every
+    customer id gets a row; an unlinked id is its own group of size 1.
     """
-    holders = (security.select("customer_id", F.concat(F.lit("e:"), "email_hash").alias("h"))
-               .unionByName(security.select("customer_id",
-                                            F.concat(F.lit("p:"), "phone_number_hash").alias("h")))
-               .where(F.col("h").isNotNull() & F.col("customer_id").isNotNull())
-               .distinct())
+    checkpoint_root(security.sparkSession)
+    pairs = (security.where(F.col("customer_id").isNotNull())
+             .select("customer_id", F.explode(F.array(
+                 F.concat(F.lit("e:"), "email_hash"), F.concat(F.lit("p:"), "phone_number_hash"),
+                 F.lit(None).cast("string"))).alias("h"))
+             .distinct().checkpoint(eager=True))
+    holders = pairs.where(F.col("h").isNotNull())
     anchors = holders.groupBy("h").agg(F.min("customer_id").alias("anchor"))
     edges = (holders.join(anchors, "h")
                     .select(F.col("customer_id").alias("u"), F.col("anchor").alias("v"))
                     .where(F.col("u") != F.col("v")))
     labels = connected_components(edges)
-    nodes = security.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    nodes = pairs.select("customer_id").distinct()
     grouped = (nodes.join(labels.withColumnRenamed("node", "customer_id"), "customer_id", "left")
                     .select("customer_id",
                             F.coalesce("component", "customer_id").alias("group_id")))
