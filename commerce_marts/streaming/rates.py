@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from commerce_marts.operators.dedup import dedup_keep_last
 from commerce_marts.operators.versioned import VersionedTable
@@ -66,12 +67,18 @@ class RateFolder:
                               "exchange_rate", "run_date")
 
 
+def incremental_rates_writer(answers: DataFrame, seed: DataFrame, root: str,
+                             checkpoint: str) -> tuple[DataStreamWriter, RateFolder]:
+    """The stream writer that folds saved answers into the versioned history, and its sink."""
+    folder = RateFolder(VersionedTable(answers.sparkSession, root), seed)
+    return answers.writeStream.foreachBatch(folder).option("checkpointLocation", checkpoint), folder
+
+
 def incremental_rates(answers: DataFrame, seed: DataFrame, root: str,
                       checkpoint: str) -> DataFrame:
     """Run the streaming refresh over everything available and return the history."""
-    folder = RateFolder(VersionedTable(answers.sparkSession, root), seed)
-    run_available(answers.writeStream.foreachBatch(folder)
-                  .option("checkpointLocation", checkpoint))
+    writer, folder = incremental_rates_writer(answers, seed, root, checkpoint)
+    run_available(writer)
     return folder.result()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from commerce_marts.functions.time import utc_date
 from commerce_marts.operators.versioned import VersionedTable
@@ -14,12 +15,13 @@ from commerce_marts.streaming.orders import drop_exact_repeats
 from commerce_marts.streaming.runner import KeyedUpdates, run_available
 
 
-def daily_review_stream(reviews: DataFrame, root: str, checkpoint: str) -> DataFrame:
+def daily_review_writer(reviews: DataFrame, root: str,
+                        checkpoint: str) -> tuple[DataStreamWriter, KeyedUpdates]:
     """Per UTC creation day: distinct reviews, mean valid score (1 to 5) and low scores.
 
     No watermark: a review may arrive weeks late and must still count, so the per-day
     aggregates stay in the state store (one row per day) and each micro-batch's updated days
-    replace their rows in a versioned table.
+    replace their rows in a versioned table. Returns the stream writer and its sink.
     """
     valid = F.col("review_score").between(1, 5)
     daily = (drop_exact_repeats(reviews)
@@ -30,6 +32,12 @@ def daily_review_stream(reviews: DataFrame, root: str, checkpoint: str) -> DataF
     sink = KeyedUpdates(VersionedTable(reviews.sparkSession, root), ["day"])
     writer = (daily.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
+    return writer, sink
+
+
+def daily_review_stream(reviews: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Run the daily review statistics over everything available; return the final table."""
+    writer, sink = daily_review_writer(reviews, root, checkpoint)
     run_available(writer)
     return sink.result(reviews.sparkSession.createDataFrame(
         [], "day date, reviews bigint, avg_score double, low_scores bigint"))
