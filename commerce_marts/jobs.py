@@ -65,6 +65,7 @@ JOBS: dict[str, Job] = {
     "order_payment_reconciliation": sales.order_payment_reconciliation,
     "seller_dispatch_delays": sales.seller_dispatch_delays,
     "review_text_engagement": sales.review_text_engagement,
+    "seller_review_scores": sales.seller_review_scores,
     "geolocation_coordinate_outliers": geo.geolocation_coordinate_outliers,
     "seller_city_geo_mismatch": geo.seller_city_geo_mismatch,
     "seller_customer_distance": geo.seller_customer_distance,

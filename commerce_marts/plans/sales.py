@@ -477,3 +477,34 @@ REVIEW_TEXT_ENGAGEMENT_SQL = (
     "CAST(count(*) FILTER (WHERE review_comment_message = '') AS BIGINT) AS empty_message, "
     "count(*) FILTER (WHERE review_comment_message <> '') / count(*) AS message_share "
     "FROM rv GROUP BY 1")
+
+
+def seller_review_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Per seller and purchase month: reviewed orders, mean review score and share of low
+    scores (1 or 2) over the reviews of orders holding the seller's items, to flag sellers
+    behind bad reviews.
+
+    Each (seller, order) pair counts once however many items the order has from the seller;
+    every distinct review of the order counts, scores outside 1 to 5 left out."""
+    seller_orders = facts.items(spark, base, "seller_id").select("seller_id", "order_id").distinct()
+    months = facts.orders(spark, base, "order_purchase_timestamp").select(
+        "order_id", utc_month(F.col("order_purchase_timestamp")).alias("month"))
+    scores = (facts.reviews(spark, base, "review_score")
+              .where(F.col("review_score").between(1, 5)).select("order_id", "review_score"))
+    reviewed = seller_orders.join(months, "order_id").join(scores, "order_id")
+    return (reviewed.groupBy("seller_id", "month")
+            .agg(F.count_distinct("order_id").alias("orders"),
+                 F.count(F.lit(1)).alias("reviews"),
+                 F.avg(F.col("review_score").cast("double")).alias("avg_score"),
+                 F.avg(F.when(F.col("review_score") <= 2, 1.0).otherwise(0.0)).alias("low_share")))
+
+
+SELLER_REVIEW_SCORES_SQL = (
+    f"WITH {_ORDERS}, so AS (SELECT DISTINCT seller_id, order_id FROM order_items), "
+    "rv AS (SELECT DISTINCT review_id, order_id, review_score FROM order_reviews "
+    "WHERE review_score BETWEEN 1 AND 5) SELECT so.seller_id, "
+    + sql.utc_month("o.order_purchase_timestamp") + " AS month, "
+    "CAST(count(DISTINCT so.order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS reviews, "
+    "avg(rv.review_score) AS avg_score, avg(CASE WHEN rv.review_score <= 2 THEN 1.0 ELSE 0.0 END) "
+    "AS low_share FROM so JOIN orders o ON o.order_id = so.order_id "
+    "JOIN rv ON rv.order_id = so.order_id GROUP BY 1, 2")

@@ -64,6 +64,7 @@ CASES = [
     ("seller_dispatch_delays", sales.seller_dispatch_delays, sales.SELLER_DISPATCH_DELAYS_SQL),
     ("state_shipping_flows", geo.state_shipping_flows, geo.STATE_SHIPPING_FLOWS_SQL),
     ("review_text_engagement", sales.review_text_engagement, sales.REVIEW_TEXT_ENGAGEMENT_SQL),
+    ("seller_review_scores", sales.seller_review_scores, sales.SELLER_REVIEW_SCORES_SQL),
 ]
 
 
