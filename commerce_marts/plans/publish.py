@@ -9,6 +9,7 @@ counts (69 rows) reach the driver.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,13 +70,28 @@ def _qualified(mart: Mart, prefix: str) -> str:
     return f"{database_name(layer, prefix)}.{mart.name}"
 
 
+# Marts written at the same time: each write is its own Spark job, so independent marts can
+# share the cluster instead of waiting for one another's last tasks.
+CONCURRENT_WRITES = 4
+
+
+def _publish_all(frames: BuildFrames, marts: tuple[Mart, ...] | list[Mart],
+                 prefix: str) -> dict[str, str]:
+    """Publish several marts as concurrent Spark jobs; mart name -> qualified table."""
+    if not marts:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(CONCURRENT_WRITES, len(marts))) as pool:
+        futures = {m.name: pool.submit(_publish, frames, m, prefix) for m in marts}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def publish_core_marts(frames: BuildFrames, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Rebuild the nine core marts from their staging models; rows per mart after the write."""
     spark = frames.spark
+    tables = _publish_all(frames, CORE_MARTS, prefix)
     rows = []
     for mart in CORE_MARTS:
-        table = _publish(frames, mart, prefix)
-        rows.append(spark.table(table).agg(F.count(F.lit(1)).alias("rows"))
+        rows.append(spark.table(tables[mart.name]).agg(F.count(F.lit(1)).alias("rows"))
                     .select(F.lit(mart.name).alias("mart_name"), F.col("rows").cast("bigint")))
     out = rows[0]
     for r in rows[1:]:
@@ -105,14 +121,15 @@ def validated_publish(frames: BuildFrames, prefix: str = DEFAULT_PREFIX) -> Data
         except ContractViolation:
             contract_broken.add(model)
 
-    status_rows = []
+    decisions = []
     for mart in ALL_MARTS:
         raw_table = MODELS[mart.model][0]
         n_failed = failed.get(raw_table, 0) + failed.get(mart.model, 0)
-        blocked = n_failed > 0 or mart.model in contract_broken
-        qualified = _qualified(mart, prefix)
-        if not blocked:
-            qualified = _publish(frames, mart, prefix)
+        decisions.append((mart, n_failed, n_failed > 0 or mart.model in contract_broken))
+    published = _publish_all(frames, [m for m, _, blocked in decisions if not blocked], prefix)
+    status_rows = []
+    for mart, n_failed, blocked in decisions:
+        qualified = published.get(mart.name, _qualified(mart, prefix))
         status_rows.append((mart.name, mart.restricted, "blocked" if blocked else "published",
                             n_failed, qualified if table_exists(spark, qualified) else None))
 
