@@ -73,6 +73,7 @@ JOBS: dict[str, Job] = {
     "freight_share_by_distance_band": geo.freight_share_by_distance_band,
     "monthly_buyers_approx": approx.monthly_buyers_approx,
     "price_quantiles_by_category_approx": approx.price_quantiles_by_category_approx,
+    "category_delivery_times": approx.category_delivery_times,
     "low_score_review_classifier": learning.low_score_review_classifier,
     "delivery_time_regressor": learning.delivery_time_regressor,
     "customer_value_segments": learning.customer_value_segments,
