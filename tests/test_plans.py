@@ -66,6 +66,8 @@ def test_hot_zip_is_combined_map_side(spark, medium):
     staging.stg_geolocation, staging.stg_sellers, customers.int_customer_security,
     quality.quality_report, sales.order_value_usd, sales.category_sales_english,
     geo.seller_customer_distance, approx.monthly_buyers_approx, rates.rates_json_flatten,
+    approx.category_delivery_times, geo.freight_share_by_distance_band, sales.seller_review_scores,
+    customers.customer_identity_groups,
 ], ids=lambda q: q.__name__)
 def test_no_python_evaluation_on_default_paths(spark, medium, query):
     plan = plan_of(query(spark, medium))
