@@ -37,7 +37,7 @@ def test_data_tests_scan_each_table_few_times(spark, medium):
     assert plan.count("Scan parquet") <= 16
 
 
-def test_key_checks_share_one_join(spark, medium):
+def test_foreign_keys_share_one_join(spark, medium):
     plan = tree(plan_of(quality.foreign_key_report(spark, medium)))
     assert plan.count("Scan parquet") <= 10
 
