@@ -1,0 +1,15 @@
+"""The corpus pipeline end to end, on a small corpus."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def test_stages_keep_the_columns_and_clean_documents(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    result = corpus_pipeline.run(spark, medium)
+    kept = result.count()
+    assert 0.5 * docs.count() < kept < docs.count()
+    assert result.where("n_tokens != size(ids)").count() == 0
+    masked = corpus_pipeline.mask_secrets(spark, docs, medium)
+    assert masked.columns == docs.columns and masked.count() == docs.count()
