@@ -4,7 +4,7 @@ Equal sets are joined first. Sets that can have a similar partner are found thro
 hashes of their shingles; signature trees then find the links within groups that share a hash.
 
 Two sets with a Jaccard similarity of 0.8 share each of the smallest hashes of their union with
-that chance. That none of 16 is shared, or fewer than 8 of 32, happens to fewer than one in a
+that chance. That none of 13 is shared, or fewer than 8 of 32, happens to fewer than one in a
 billion linked pairs; small sets are compared by all their hashes. Everything else is exact.
 """
 
@@ -24,7 +24,7 @@ from commerce_marts.operators.components import connected_components
 from commerce_marts.session import checkpoint_root
 
 WORDS = 5
-SKETCH, KEYS = 32, 16
+SKETCH, KEYS = 32, 13
 _LOWER = bytes(b | 32 if 65 <= b <= 90 else b for b in range(256))
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, k, 2**64) for k in range(1, WORDS + 1)], dtype=np.uint64)
 FILTER_BITS = 2**26
@@ -58,13 +58,16 @@ def _describe(texts: list[str | None]) -> tuple[list, list, list]:
 
 def _candidates(sets: DataFrame) -> DataFrame:
     """``set_key, n, doc_id, token``: sets of which a quarter of the smallest hashes, at least one,
-    occur elsewhere, with those among their first 16."""
-    tokens = sets.select("set_key", F.posexplode("sketch").alias("rank", "token"))
+    occur elsewhere, with those among their first 13.
+
+    Sets go by a short hash of their key here. Should two share it, both may be kept needlessly."""
+    short = F.xxhash64("set_key").alias("short")
+    tokens = sets.select(short, F.posexplode("sketch").alias("rank", "token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").checkpoint()
     found = tokens.join(shared, "token")
-    enough = (found.groupBy("set_key").agg(F.count("*").alias("shared"), F.collect_list(
+    enough = (found.groupBy("short").agg(F.count("*").alias("shared"), F.collect_list(
         F.when(F.col("rank") < KEYS, F.col("token"))).alias("keys")))
-    return (sets.select("set_key", "n", "doc_id", F.size("sketch").alias("size")).join(enough, "set_key")
+    return (sets.select("set_key", short, "n", "doc_id", F.size("sketch").alias("size")).join(enough, "short")
             .where("4 * shared >= size").select("set_key", "n", "doc_id", "keys").checkpoint())
 
 
@@ -155,6 +158,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, most_shingles: int = 2
     links = _linked(single.join(sizes, "token").select(F.xxhash64("token", block).alias("cell"), "set_key", "component"),
                     full, percent).checkpoint()
     # Then one set of each component, and at last all sets, of the groups that still span several.
+    # Groups in which every set stood for its own component are finished after the first of the two.
     for representatives in (True, False):
         component = F.coalesce("label", "set_key").alias("component")
         labels = connected_components(links.select(F.col("component").alias("u"), F.col("other").alias("v")))
@@ -162,7 +166,11 @@ def similar_documents(docs: DataFrame, percent: int = 80, most_shingles: int = 2
                    .select("token", "set_key", "n", component).checkpoint())
         if representatives:
             members = members.groupBy("token", "component").agg(
-                F.min(F.struct("set_key", "n")).alias("s")).select("token", "component", "s.*")
+                F.min(F.struct("set_key", "n")).alias("s"), F.count("*").alias("sets")).checkpoint()
+            crowded = members.where("sets > 1").select("token").distinct()
+            members = members.select("token", "component", "s.*")
+        else:
+            members = members.join(crowded, "token", "left_semi")
         links = links.unionByName(_linked(_cells(members, most_shingles), full, percent)).checkpoint()
     labels = connected_components(links.select(F.col("component").alias("u"), F.col("other").alias("v"))).checkpoint()
     linked = labels.select(F.col("node").alias("set_key"), "component").join(sets.select("set_key", "doc_id"), "set_key")
