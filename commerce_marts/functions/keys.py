@@ -20,6 +20,8 @@ def row_digest(df: DataFrame, columns: list[str] | None = None) -> Column:
     """SHA-256 of a row's values, used as a compact identity for exact-repeat detection.
 
     The JSON form keeps column names and distinguishes NULL from '' and from the text 'null'.
+    Timestamps count in microseconds, so the session's time zone doesn't matter.
     """
-    names = columns or df.columns
-    return F.sha2(F.to_json(F.struct(*[F.col(n) for n in names])), 256)
+    kinds = dict(df.dtypes)
+    values = [F.unix_micros(n).alias(n) if kinds[n] == "timestamp" else F.col(n) for n in columns or df.columns]
+    return F.sha2(F.to_json(F.struct(*values)), 256)

@@ -66,6 +66,7 @@ JOBS: dict[str, Job] = {
     "seller_dispatch_delays": sales.seller_dispatch_delays,
     "review_text_engagement": sales.review_text_engagement,
     "seller_review_scores": sales.seller_review_scores,
+    "seller_capacity_peaks": sales.seller_capacity_peaks,
     "geolocation_coordinate_outliers": geo.geolocation_coordinate_outliers,
     "seller_city_geo_mismatch": geo.seller_city_geo_mismatch,
     "seller_customer_distance": geo.seller_customer_distance,

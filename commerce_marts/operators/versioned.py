@@ -1,20 +1,22 @@
 """Versioned Parquet tables: write a new version, then switch readers to it.
 
 Parquet has no MERGE, and overwriting a path that the same plan reads destroys the input. A
-``VersionedTable`` therefore writes every version to its own folder and publishes it by
-writing a one-row manifest entry *after* the data write has committed. Readers take the
-highest version in the manifest, so they never see a half-written version. Writing a
-version number again (a retried batch) replaces that version and its entry, which makes
-retries harmless.
+``VersionedTable`` therefore writes every attempt at a version to a folder of its own and
+publishes it by a one-row manifest entry *after* the data write has committed. Readers take the
+last entry of the highest version, so they never see a half-written version. Writing a version
+number again (a retried batch) adds a newer entry; if that attempt fails, the old one stays.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MANIFEST_SCHEMA = "version bigint, path string"
+_MANIFEST_SCHEMA = "version bigint, written bigint, path string"
 
 
 class VersionedTable:
@@ -26,34 +28,44 @@ class VersionedTable:
     def _manifest(self) -> str:
         return f"{self.root}/_versions"
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
+    def _entries(self) -> DataFrame | None:
+        """The manifest, or None when nothing was published yet."""
+        try:
+            return self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{self._manifest}/*")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def version_path(self, version: int) -> str | None:
+        """Folder of the last successful attempt at a version."""
+        entries = self._entries()
+        row = entries and entries.where(F.col("version") == version).agg(F.max_by("path", "written")).first()
+        return row and row[0]
 
     def latest_version(self, before: int | None = None) -> int | None:
         """Highest published version, or the highest below ``before`` when given."""
-        try:
-            entries = self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{self._manifest}/*")
-            if before is not None:
-                entries = entries.where(F.col("version") < before)
-            row = entries.agg(F.max("version").alias("v")).collect()[0]
-        except AnalysisException:
+        entries = self._entries()
+        if entries is None:
             return None
-        return None if row["v"] is None else int(row["v"])
+        if before is not None:
+            entries = entries.where(F.col("version") < before)
+        return entries.agg(F.max("version")).first()[0]
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        """The given version, else the latest one; None when nothing was published yet."""
+        """The given version, else the latest one; None when it was never published."""
         v = self.latest_version() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.parquet(self.version_path(v))
+        path = None if v is None else self.version_path(v)
+        return path and self.spark.read.parquet(path)
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as a version (default: one past the latest) and publish it."""
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        path = self.version_path(version)
-        df.write.mode("overwrite").parquet(path)
-        entry = self.spark.createDataFrame([(version, path)], _MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("overwrite").json(f"{self._manifest}/{version:012d}")
+        attempt = f"{version:012d}-{uuid.uuid4().hex}"
+        path = f"{self.root}/v={attempt}"
+        df.write.parquet(path)
+        entry = self.spark.createDataFrame([(version, time.time_ns(), path)], _MANIFEST_SCHEMA)
+        entry.coalesce(1).write.json(f"{self._manifest}/{attempt}")
         return version

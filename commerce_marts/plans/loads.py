@@ -62,26 +62,38 @@ def raw_bulk_load(spark: SparkSession, files: Sequence[str],
     """Load each file into its raw table in '<prefix>_raw', replacing old contents.
 
     Returns table_name and rows_loaded, counted on the table read back after the write. A
-    NULL in a required column fails that file's load before its table is touched. Files with
+    NULL in a required column fails that file's load before its table is touched. Files load
+    independently: the others are loaded before the failures are raised together. Files with
     clear personal data load into '<prefix>_raw_restricted', stored under the restricted
     root and tagged 'pii' and 'sensitive' like the CRM mart.
     """
-    counts = []
+    counts, failures = [], []
     for path in files:
         name = raw_table_name(path)
-        df = load_file(spark, name, path, schemas, required)
-        if name in PII_FILES:
-            root = storage_path(spark, "restricted", f"{prefix}_{RESTRICTED_RAW_LAYER}.db")
-            table = publish_table(df, name, layer=RESTRICTED_RAW_LAYER,
-                                  tags=("raw", "pii", "sensitive"), prefix=prefix,
-                                  location_root=root)
-        else:
-            table = table_overwrite(df, name, layer=RAW_LAYER, prefix=prefix)
+        try:
+            table = _load_table(spark, name, path, schemas, required, prefix)
+        except Exception as error:  # any reason to refuse a file must leave the others alone
+            failures.append(error)
+            continue
         counts.append(spark.table(table).agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded"))
                       .select(F.lit(name).alias("table_name"), "rows_loaded"))
+    if len(failures) == 1:
+        raise failures[0]
+    if failures:
+        raise ExceptionGroup("several files were refused", failures)
     return reduce(DataFrame.unionByName, counts)
 
 
+def _load_table(spark: SparkSession, name: str, path: str, schemas: Mapping[str, T.StructType],
+                required: Mapping[str, Sequence[str]], prefix: str) -> str:
+    df = load_file(spark, name, path, schemas, required)
+    if name not in PII_FILES:
+        return table_overwrite(df, name, layer=RAW_LAYER, prefix=prefix)
+    root = storage_path(spark, "restricted", f"{prefix}_{RESTRICTED_RAW_LAYER}.db")
+    return publish_table(df, name, layer=RESTRICTED_RAW_LAYER, tags=("raw", "pii", "sensitive"),
+                         prefix=prefix, location_root=root)
+
+
 # Key of each raw table, as the load scripts report distinct keys.
 LOAD_KEYS = (
     ("customer_places", ("customer_id",)),

@@ -59,6 +59,9 @@ def _mart_frame(frames: BuildFrames, mart: Mart) -> DataFrame:
 
 
 def _publish(frames: BuildFrames, mart: Mart, prefix: str) -> str:
+    """Write one mart; a model that breaks its contract is refused before anything is written."""
+    if mart.model in CONTRACTS:
+        enforce_contract(frames.model(mart.model), CONTRACTS[mart.model], mart.model)
     df = _mart_frame(frames, mart)
     if mart.restricted:
         return publish_restricted(df, mart.name, prefix=prefix)

@@ -79,11 +79,9 @@ def backfill_batch(responses: DataFrame, run_date: dt.date, start: dt.date, end:
 
 
 def merge_into_history(store: VersionedTable, seed: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch into the latest history version (or the seed when none exists yet),
-    write the result as the next version and return that version."""
-    current = store.read()
-    history = current if current is not None else published_history(seed)
-    merged = history_upsert(history.select(*HISTORY_COLUMNS), batch.select(*HISTORY_COLUMNS))
+    """Upsert a batch into the published history as it is now, write the result as the next
+    version and return that version. Reruns follow every change of the published history."""
+    merged = history_upsert(published_history(seed).select(*HISTORY_COLUMNS), batch.select(*HISTORY_COLUMNS))
     version = store.write(history_sort(merged))
     return store.read(version)
 

@@ -508,3 +508,36 @@ SELLER_REVIEW_SCORES_SQL = (
     "avg(rv.review_score) AS avg_score, avg(CASE WHEN rv.review_score <= 2 THEN 1.0 ELSE 0.0 END) "
     "AS low_share FROM so JOIN orders o ON o.order_id = so.order_id "
     "JOIN rv ON rv.order_id = so.order_id GROUP BY 1, 2")
+
+
+def seller_capacity_peaks(spark: SparkSession, base: str, peaks: int = 3) -> DataFrame:
+    """The busiest purchase weeks of each seller by items, and how far dispatch slips in them, to
+    plan seller capacity.
+
+    Items are counted per seller and week before the weeks are ranked, so a seller with very many
+    items is ranked over a few hundred rows. Slips are days past the shipping limit; items handed
+    over in time count 0, and those not handed over have none."""
+    weeks = facts.orders(spark, base, "order_purchase_timestamp", "order_delivered_carrier_date").select(
+        "order_id", F.date_trunc("week", "order_purchase_timestamp").cast("date").alias("week"),
+        F.col("order_delivered_carrier_date").alias("handed_over"))
+    slip = (F.unix_micros("handed_over") - F.unix_micros("shipping_limit_date")) / 86_400_000_000
+    per_week = (facts.items(spark, base, "seller_id", "shipping_limit_date").join(weeks, "order_id")
+                .groupBy("seller_id", "week")
+                .agg(F.count(F.lit(1)).alias("items"), F.count("handed_over").alias("dispatched_items"),
+                     F.count_if(slip > 0).alias("late_items"),
+                     F.avg(F.when(slip.isNotNull(), F.greatest(slip, F.lit(0.0)))).alias("avg_slip_days")))
+    order = Window.partitionBy("seller_id").orderBy(F.desc("items"), "week")
+    return (per_week.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= peaks)
+            .select("seller_id", "rank", "week", "items", "dispatched_items", "late_items", "avg_slip_days"))
+
+
+SELLER_CAPACITY_PEAKS_SQL = (
+    "WITH o AS (SELECT DISTINCT order_id, order_purchase_timestamp AS bought, "
+    "order_delivered_carrier_date AS handed FROM order_headers), "
+    "i AS (SELECT DISTINCT order_id, order_item_id, seller_id, shipping_limit_date AS due FROM order_items), "
+    "w AS (SELECT seller_id, CAST(date_trunc('week', bought) AS DATE) AS week, count(*) AS items, "
+    "count(handed) AS dispatched_items, count(*) FILTER (handed > due) AS late_items, "
+    "avg(CASE WHEN handed IS NOT NULL THEN greatest(epoch_us(handed) - epoch_us(due), 0) / 86400000000.0 END) "
+    "AS avg_slip_days FROM i JOIN o USING (order_id) GROUP BY 1, 2), "
+    "r AS (SELECT seller_id, row_number() OVER (PARTITION BY seller_id ORDER BY items DESC, week) AS rank, "
+    "week, items, dispatched_items, late_items, avg_slip_days FROM w) SELECT * FROM r WHERE rank <= 3")

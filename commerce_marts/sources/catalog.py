@@ -8,6 +8,8 @@ its own storage root so that the deployment can protect that location.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_marts.session import storage_path
@@ -50,16 +52,23 @@ def publish_table(df: DataFrame, name: str, layer: str | None = CORE_LAYER,
                   location_root: str | None = None) -> str:
     """Rebuild a mart as a Parquet table in '<prefix>_<layer>' and tag it.
 
-    The write replaces the table's files (a full refresh, so reruns are identical). Returns
-    the qualified table name.
+    Every rebuild writes a folder of its own, and the table switches to it only when the write
+    has succeeded. A failed write leaves the old contents in place, and readers that began
+    before a rebuild finish on the files they started with. Returns the qualified table name.
     """
     spark = df.sparkSession
     database = database_name(layer, prefix)
     ensure_database(spark, database, location_root)
-    path = f"{database_location(spark, database)}/{name}"
+    path = f"{database_location(spark, database)}/{name}/{uuid.uuid4().hex}"
     qualified = f"`{database}`.`{name}`"
-    (df.write.mode("overwrite").format("parquet").option("path", path)
-       .saveAsTable(f"{database}.{name}"))
+    df.write.parquet(path)
+    written = spark.read.parquet(path).schema
+    if table_exists(spark, qualified) and spark.table(qualified).schema == written:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(qualified)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(f"{database}.{name}", path, "parquet", written)
     if tags:
         spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('tags' = '{','.join(tags)}')")
     return f"{database}.{name}"

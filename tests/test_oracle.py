@@ -65,6 +65,7 @@ CASES = [
     ("state_shipping_flows", geo.state_shipping_flows, geo.STATE_SHIPPING_FLOWS_SQL),
     ("review_text_engagement", sales.review_text_engagement, sales.REVIEW_TEXT_ENGAGEMENT_SQL),
     ("seller_review_scores", sales.seller_review_scores, sales.SELLER_REVIEW_SCORES_SQL),
+    ("seller_capacity_peaks", sales.seller_capacity_peaks, sales.SELLER_CAPACITY_PEAKS_SQL),
 ]
 
 

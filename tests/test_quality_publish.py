@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,3 +130,22 @@ def test_primary_key_check_and_table_scan(spark, small):
     assert (row.null_rows, row.duplicate_values, row.duplicate_rows, row.passed) == (1, 1, 2, False)
     assert table_scan(spark, "raw", "sellers", small).count() == \
         table_scan(spark, "staging", "stg_sellers", small).count()
+
+
+def test_core_marts_equal_their_models_and_a_broken_contract_is_refused(spark, small):
+    from pyspark.sql import functions as F
+
+    from commerce_marts.plans import publish
+    from commerce_marts.plans.quality import BuildFrames, ContractViolation
+
+    publish.core_marts_publish(spark, small).collect()
+    frames = BuildFrames(spark, small)
+    for mart in publish.CORE_MARTS:
+        written, model = spark.table(publish._qualified(mart, "commerce")), frames.model(mart.model)
+        assert written.dtypes == model.dtypes
+        assert written.exceptAll(model).count() == model.exceptAll(written).count() == 0
+    orders = frames.raw("order_headers")
+    broken = BuildFrames(spark, small)
+    broken.model = lambda name: orders.select(F.lit(1).alias("order_id"))
+    with pytest.raises(ContractViolation):
+        publish._publish(broken, publish.CORE_MARTS[0], "brokenmarts")
