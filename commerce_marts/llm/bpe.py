@@ -30,7 +30,7 @@ WORD = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N
 class Vocabulary:
     """A tokenizer file's encoder for single words, and the bytes of each of its pieces."""
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 1_000_000):
         with open(path, encoding="utf-8") as file:
             self.source = file.read()
         self.words = common.WordTable(self.encode_words, most_words)

@@ -99,14 +99,22 @@ class SequenceFile:
         return parts[0] if len(parts) == 1 else np.concatenate(parts or [np.zeros(0, np.uint32)])
 
 
+def _chunks(texts: pa.Array) -> list[list[str]]:
+    """Parts of texts that are encoded alike wherever they stand: words between white space, with
+    A to Z in lower case and the full stops and commas at their ends apart."""
+    lowered = pc.ascii_lower(pc.fill_null(texts, ""))
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(
+        lowered, r"([a-z])([.,]+)(\s|$)", r"\1 \2\3")).to_pylist()
+
+
 def write_sequences(docs: DataFrame, vocabulary: Vocabulary, folder: str, end_id: int,
                     length: int = 2048) -> DataFrame:
     """Encode the texts of ``docs`` (doc_id, text) and write them below ``folder``, which must be
     shared storage. Returns the documents' index: ``doc_id, file, file_start, n_tokens``.
 
     Files follow each other in ascending order of doc_id, null first; rows of equal id are ordered
-    by their text. A null text is empty and has only the end id. The vocabulary must treat white
-    space as a boundary. Ids take two bytes if the vocabulary has at most 65,536. Every attempt of a
+    by their text. A null text is empty and has only the end id. The vocabulary must ignore
+    case, and treat white space and the change from letters to punctuation as boundaries. Ids take two bytes if the vocabulary has at most 65,536. Every attempt of a
     task writes a file of its own and only the index names the valid ones, so a lost executor
     leaves no damage.
     """
@@ -122,7 +130,7 @@ def write_sequences(docs: DataFrame, vocabulary: Vocabulary, folder: str, end_id
         for batch in batches:
             for part in common.slices(batch, "text"):
                 out = out or SequenceWriter(name, length, width)
-                chunks = pc.ascii_split_whitespace(pc.fill_null(part["text"], "")).to_pylist()
+                chunks = _chunks(part["text"])
                 table.learn(chunks)
                 sizes = []
                 for own in chunks:
