@@ -8,7 +8,9 @@ each id with its piece. Both keep the whole text, in order, within its own row.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -27,8 +29,14 @@ WORD = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N
         rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
+# Byte-level pieces are written with one printable character for each byte.
+_PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = ({b: chr(b) for b in _PLAIN}
+                   | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PLAIN)})
+
+
 class Vocabulary:
-    """A tokenizer file's encoder for single words, and the bytes of each of its pieces."""
+    """A byte-level tokenizer file's encoder for single words, and the bytes of each of its pieces."""
 
     def __init__(self, path: str, most_words: int = 1_000_000):
         with open(path, encoding="utf-8") as file:
@@ -36,6 +44,9 @@ class Vocabulary:
         self.words = common.WordTable(self.encode_words, most_words)
         described = json.loads(self.source)
         self.special = [t["content"] for t in described["added_tokens"]]
+        # Words of letters that the file's rules neither change nor cut: its model can take them as
+        # they are. Files that normalise text do so to lower case, and drop white space.
+        self.unchanged = re.compile("[a-zß-öø-ÿ]+" if described["normalizer"] else " ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
         self.size = 1 + max([*described["model"]["vocab"].values(), *(t["id"] for t in described["added_tokens"])])
 
     def __getstate__(self) -> dict:
@@ -50,8 +61,18 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+    def encode_words(self, words: list[str]) -> Iterable[bytes]:
         """The ids of each word as packed 32-bit integers."""
+        model, simple = self.tokenizer.model, [*map(self.unchanged.fullmatch, words)]
+        others = self._encode_any([w for w, s in zip(words, simple) if not s])
+        for word, is_simple in zip(words, simple):
+            if is_simple:
+                written = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                yield array("I", [t.id for t in model.tokenize(written)]).tobytes()
+            else:
+                yield next(others)
+
+    def _encode_any(self, words: list[str]) -> Iterator[bytes]:
         for k in range(0, len(words), 1000):
             some = words[k:k + 1000]
             found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
@@ -64,10 +85,8 @@ class Vocabulary:
 
     @cached_property
     def pieces(self) -> pa.Array:
-        """Bytes by id. Pieces are written with one printable character for each byte."""
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in plain]
-        byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+        """Bytes by id."""
+        byte = {c: b for b, c in BYTE_CHARACTERS.items()}
         by_id = {i: p for p, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         piece = lambda p: bytes(byte[c] for c in p) if all(c in byte for c in p) else p.encode()
         return pa.array([piece(by_id.get(i, "")) for i in range(max(by_id) + 1)], pa.binary())
@@ -95,7 +114,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
-                texts = part["__words"].to_pylist()
+                texts = common.string_lists(part["__words"])
                 table.learn(texts)
                 packed = [b"".join(map(table.__getitem__, t)) for t in texts]
                 ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)

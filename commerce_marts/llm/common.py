@@ -67,6 +67,13 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         start = stop
 
 
+def string_lists(lists: pa.ListArray) -> list[list[str]]:
+    """Python lists of an array without null lists; much faster than ``to_pylist``."""
+    words = lists.flatten().to_numpy(zero_copy_only=False).tolist()
+    ends = np.cumsum([0, *lists.value_lengths().to_numpy(zero_copy_only=False)]).tolist()
+    return [words[a:b] for a, b in zip(ends, ends[1:])]
+
+
 def append_columns(docs: DataFrame, added: str,
                    compute: Callable[[list[str | None]], Sequence[Iterable]],
                    text: str = "text") -> DataFrame:

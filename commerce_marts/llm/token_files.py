@@ -8,14 +8,15 @@ memory, and any sequence or document read from it without copying or decoding th
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -99,12 +100,32 @@ class SequenceFile:
         return parts[0] if len(parts) == 1 else np.concatenate(parts or [np.zeros(0, np.uint32)])
 
 
-def _chunks(texts: pa.Array) -> list[list[str]]:
-    """Parts of texts that are encoded alike wherever they stand: words between white space, with
-    A to Z in lower case and the full stops and commas at their ends apart."""
-    lowered = pc.ascii_lower(pc.fill_null(texts, ""))
-    return pc.ascii_split_whitespace(pc.replace_substring_regex(
-        lowered, r"([a-z])([.,]+)(\s|$)", r"\1 \2\3")).to_pylist()
+class SpacedWords(common.WordTable):
+    """Ids of the words between ASCII white space, given as UTF-8.
+
+    Words that differ in the case of A to Z or in closing punctuation share their encoding.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__(self.encode)
+        self.vocabulary = vocabulary
+        self.special = re.compile("|".join(re.escape(s.lower()) for s in vocabulary.special) or "(?!)")
+
+    def parts(self, word: str) -> tuple[str, ...]:
+        """Parts of a word that are encoded alike wherever they stand."""
+        lowered = word.lower() if word.isascii() else word
+        if self.special.search(lowered):
+            return (word,)
+        stem = lowered.rstrip(punctuation)
+        # Only a letter or digit is sure to end a piece before the punctuation.
+        if len(stem) < len(word) and stem[-1:].isalnum() and stem[-1] < "\u0250":
+            return stem, lowered[len(stem):]
+        return (lowered,)
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        table, parts = self.vocabulary.words, [self.parts(w.decode()) for w in words]
+        table.learn(parts)
+        return [b"".join(map(table.__getitem__, p)) for p in parts]
 
 
 def write_sequences(docs: DataFrame, vocabulary: Vocabulary, folder: str, end_id: int,
@@ -114,26 +135,27 @@ def write_sequences(docs: DataFrame, vocabulary: Vocabulary, folder: str, end_id
 
     Files follow each other in ascending order of doc_id, null first; rows of equal id are ordered
     by their text. A null text is empty and has only the end id. The vocabulary must ignore
-    case, and treat white space and the change from letters to punctuation as boundaries. Ids take two bytes if the vocabulary has at most 65,536. Every attempt of a
-    task writes a file of its own and only the index names the valid ones, so a lost executor
-    leaves no damage.
+    case, and treat white space and the change from letters to punctuation as boundaries. Ids take two bytes if
+    the vocabulary has at most 65,536. Every attempt of a task writes a file of its own and only
+    the index names the valid ones, so a lost executor leaves no damage.
     """
     checkpoint_root(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(SpacedWords(vocabulary))
     width = "<u2" if max(vocabulary.size - 1, end_id) < 2 ** 16 else "<u4"
     run_folder = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end = shared.value.words, np.array([end_id], "<u4").tobytes()
+        table, end = shared.value, np.array([end_id], "<u4").tobytes()
         name = f"{run_folder}/part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.arrow"
         out, start = None, 0
         for batch in batches:
             for part in common.slices(batch, "text"):
                 out = out or SequenceWriter(name, length, width)
-                chunks = _chunks(part["text"])
-                table.learn(chunks)
+                texts = part["text"].cast(pa.binary()).to_numpy(zero_copy_only=False)
+                words = [(t or b"").split() for t in texts]
+                table.learn(words)
                 sizes = []
-                for own in chunks:
+                for own in words:
                     ids = np.frombuffer(b"".join([*map(table.__getitem__, own), end]), "<u4")
                     out.add(ids.astype(width))
                     sizes.append(len(ids))
