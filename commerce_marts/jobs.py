@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commerce_marts.plans import (approx, customers, geo, learning, loads, publish, quality, rates,
+from commerce_marts.plans import (approx, buyers, customers, geo, learning, loads, publish, quality, rates,
                                   sales, staging)
 from commerce_marts.streaming import orders as order_streams
 from commerce_marts.streaming import rates as rate_streams
@@ -66,6 +66,8 @@ JOBS: dict[str, Job] = {
     "seller_dispatch_delays": sales.seller_dispatch_delays,
     "review_text_engagement": sales.review_text_engagement,
     "seller_review_scores": sales.seller_review_scores,
+    "customer_order_gaps": buyers.customer_order_gaps,
+    "category_cross_sell": buyers.category_cross_sell,
     "seller_capacity_peaks": sales.seller_capacity_peaks,
     "geolocation_coordinate_outliers": geo.geolocation_coordinate_outliers,
     "seller_city_geo_mismatch": geo.seller_city_geo_mismatch,

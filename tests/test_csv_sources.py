@@ -88,13 +88,17 @@ def test_bulk_load_replaces_tables(spark, scratch):
 def test_rate_answers_flatten_skips_bad_bodies(spark):
     rows = [(1, 200, '{"rates": {"2020-01-02": {"USD": 0.25}, "2020-01-03": {"EUR": 0.2}}}'),
             (2, 404, '{"error": "not found"}'), (3, 200, "{}"), (4, 200, '{"rates": {"2020-01-0'),
-            (5, 200, '{"amount": 1.0, "rates": {}}')]
+            (5, 200, '{"amount": 1.0, "rates": {}}'), (7, 200, '{"rates": {"2020-01-02": {"USD": 1}}} rest'),
+            (6, 200, '{"rates": {"2020-01-02": {"USD": "n/a"}, "2020-01-03": "none", "2020-01-06": {"USD": 1}}}'),
+            (8, 200, None), (9, 200, '{"rates": [1]}')]
     df = spark.createDataFrame(
         [(i, None, "BRL", "USD", s, b) for i, s, b in rows],
         "request_id bigint, run_date date, source_currency string, target_currency string, "
         "status int, body string")
-    got = sorted((r.request_id, str(r.date), r.exchange_rate) for r in rates_json_flatten(df).collect())
-    assert got == [(1, "2020-01-02", 0.25), (1, "2020-01-03", None)]
+    got = sorted(((r.request_id, str(r.date), r.exchange_rate) for r in rates_json_flatten(df).collect()),
+                 key=lambda r: r[:2])
+    assert got == [(1, "2020-01-02", 0.25), (1, "2020-01-03", None),
+                   (6, "2020-01-02", None), (6, "2020-01-03", None), (6, "2020-01-06", 1.0)]
 
 
 def test_command_line_runs_a_job(spark, small, scratch):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from commerce_marts.plans import customers, geo, loads, quality, rates, sales, staging
+from commerce_marts.plans import buyers, customers, geo, loads, quality, rates, sales, staging
 from oracle import assert_same_rows, duckdb_over
 
 CASES = [
@@ -65,6 +65,8 @@ CASES = [
     ("state_shipping_flows", geo.state_shipping_flows, geo.STATE_SHIPPING_FLOWS_SQL),
     ("review_text_engagement", sales.review_text_engagement, sales.REVIEW_TEXT_ENGAGEMENT_SQL),
     ("seller_review_scores", sales.seller_review_scores, sales.SELLER_REVIEW_SCORES_SQL),
+    ("customer_order_gaps", buyers.customer_order_gaps, buyers.CUSTOMER_ORDER_GAPS_SQL),
+    ("category_cross_sell", buyers.category_cross_sell, buyers.CATEGORY_CROSS_SELL_SQL),
     ("seller_capacity_peaks", sales.seller_capacity_peaks, sales.SELLER_CAPACITY_PEAKS_SQL),
 ]
 
