@@ -38,7 +38,7 @@ BYTE_CHARACTERS = ({b: chr(b) for b in _PLAIN}
 class Vocabulary:
     """A byte-level tokenizer file's encoder for single words, and the bytes of each of its pieces."""
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 400_000):
         with open(path, encoding="utf-8") as file:
             self.source = file.read()
         self.words = common.WordTable(self.encode_words, most_words)
@@ -103,10 +103,12 @@ def split_words(text: Column, special: list[str]) -> Column:
     return F.when(text.rlike(quoted), apart).otherwise(words(text))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Add ``ids``, the token ids of the whole text, to every row of ``docs``; null is empty."""
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep_text: bool = True) -> DataFrame:
+    """Add ``ids``, the token ids of the whole text, to every row of ``docs``; null is empty.
+    Without ``keep_text`` the ids take the text's place, and texts never leave the JVM whole."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    kept = [f for f in docs.schema if f.name.lower() not in ("ids", "__words")]
+    kept = [f for f in docs.schema if f.name.lower() not in ("ids", "__words")
+            and (keep_text or f.name.lower() != text.lower())]
     words = split_words(F.coalesce(F.col(text), F.lit("")), vocabulary.special)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +159,7 @@ def _offsets(lists: pa.ListArray) -> pa.Array:
 def round_trip_digests(spark: SparkSession, base: str) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text they decode to."""
     vocabulary = Vocabulary(common.tokenizer_file("byte_bpe_50k.json"))
-    decoded = decode(encode(common.documents(spark, base), vocabulary).drop("text"), vocabulary)
+    decoded = decode(encode(common.documents(spark, base), vocabulary, keep_text=False), vocabulary)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))

@@ -195,6 +195,6 @@ def read_sequences(index: DataFrame) -> DataFrame:
 
 def token_file_digests(spark: SparkSession, base: str) -> DataFrame:
     """Write the corpus as token files, read it back, and give each document's place and checksum."""
-    vocabulary = Vocabulary(common.tokenizer_file("word_bpe_49k.json"))
+    vocabulary = Vocabulary(common.tokenizer_file("word_bpe_49k.json"), most_words=1_000_000)
     return read_sequences(write_sequences(common.documents(spark, base), vocabulary,
                                           f"{checkpoint_root(spark)}/token_files", end_id=2))

@@ -47,7 +47,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Token ids of every document, in place of its text."""
     vocabulary = bpe.Vocabulary(common.tokenizer_file("byte_bpe_50k.json"))
-    return bpe.encode(docs, vocabulary).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
+    return bpe.encode(docs, vocabulary, keep_text=False).select(
+        "doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
 
 
 STAGES = [
