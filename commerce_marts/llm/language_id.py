@@ -13,6 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,23 +125,24 @@ class PieceUnigrams:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its posterior under equal priors."""
-        words = [LETTERS.findall((t or "").lower()) for t in texts]
         if not self.languages:
             return [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        self.index.learn(words)
+        words = pc.split_pattern_regex(pc.utf8_lower(pa.array([t or "" for t in texts], pa.string())), r"\P{L}+")
+        found = words.flatten().dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        self.index.learn([distinct])
         self.scores = [np.concatenate(self.scores)] if self.scores else []
-        best, score = [], []
-        for w in words:
-            if not w:
-                best.append(UNDETERMINED)
-                score.append(0.0)
-                continue
-            rows = np.fromiter(map(self.index.__getitem__, w), dtype=np.int64, count=len(w))
-            total = self.scores[0][rows].sum(axis=0, dtype=np.float64)
-            k = int(total.argmax())
-            best.append(self.languages[k])
-            score.append(float(1 / np.exp(total - total[k]).sum()))
-        return best, score
+        at = np.fromiter(map(self.index.__getitem__, distinct), dtype=np.int64, count=len(distinct))
+        # A split leaves at least one part, which is empty in a text without letters.
+        real = np.fromiter(map(bool, distinct), dtype=bool, count=len(distinct))
+        scores = np.where(real[:, None], self.scores[0][at].astype(np.float64), 0) if self.scores else np.zeros((0, 1))
+        rows, starts = found.indices.to_numpy(), words.offsets.to_numpy()[:-1]
+        total = np.add.reduceat(scores[rows], starts)
+        known = np.logical_or.reduceat(real[rows], starts)
+        best = total.argmax(axis=1)
+        score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+        return ([self.languages[k] if ok else UNDETERMINED for k, ok in zip(best, known)],
+                np.where(known, score, 0.0).tolist())
 
 
 def fit(docs: DataFrame, vocabulary_path: str, per_language: int = 1500, rounds: int = 3,
