@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_marts.plans import (approx, buyers, customers, geo, learning, loads, publish, quality, rates,
-                                  sales, staging)
+                                  reviews, sales, staging)
 from commerce_marts.streaming import orders as order_streams
 from commerce_marts.streaming import rates as rate_streams
 from commerce_marts.streaming import reviews as review_streams
@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "load_counts": loads.load_counts,
     "core_marts_publish": publish.core_marts_publish,
     "validated_mart_build": publish.validated_mart_build,
+    "review_complaint_words": reviews.review_complaint_words,
     "rates_json_flatten": rates.rates_json_flatten,
     "rate_latest_per_date": rates.rate_latest_per_date,
     "rate_batches_union": rates.rate_batches_union,

@@ -6,10 +6,8 @@ latest published value on or before that day. Facts then find their value with a
 equi-join on the day, so the large side is never sorted against the series and no range
 condition is evaluated; days after the span use its last day, days before it find nothing.
 
-The span comes from the series itself (a small table), so the calendar's row count is known
-on the driver before any join: it is broadcast when that count is below the bound and joined
-by shuffle otherwise. It grows with the span in days (about 366 rows a year), not with the
-data, and is built with one ordered window, which runs in a single task for that reason.
+The calendar grows with the span in days (about 366 rows a year), not with the data. That
+bound lets it be broadcast in every join, and be built with one ordered window in a single task.
 """
 
 from __future__ import annotations
@@ -21,8 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from commerce_marts.operators.joins import DEFAULT_BROADCAST_ROWS
-
 
 def day_span(bounds: DataFrame, start: str = "start", end: str = "end") -> DataFrame:
     """One row per day from ``start`` to ``end`` of a one-row bounds frame."""
@@ -67,13 +63,10 @@ class DailySeries:
             return 0
         return (self.last_day - self.first_day).days + 1
 
-    def lookup(self, facts: DataFrame, fact_day: Column | str, how: str = "left",
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    def lookup(self, facts: DataFrame, fact_day: Column | str, how: str = "left") -> DataFrame:
         """Attach to each fact the calendar row of its day (clamped to the span's last day)."""
         key = F.col(fact_day) if isinstance(fact_day, str) else fact_day
-        cal = self.frame.withColumnRenamed("day", "_asof_day")
-        if self.days <= max_broadcast_rows:
-            cal = F.broadcast(cal)
+        cal = F.broadcast(self.frame.withColumnRenamed("day", "_asof_day"))
         last = F.lit(self.last_day) if self.last_day is not None else F.lit(None).cast("date")
         return facts.join(cal, F.least(key, last) == F.col("_asof_day"), how).drop("_asof_day")
 

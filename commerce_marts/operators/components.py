@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commerce_marts.session import checkpoint_root
+from commerce_marts.session import checkpoint_root, stored
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def _both_ways(canon: DataFrame) -> DataFrame:
 def _large_star(canon: DataFrame) -> DataFrame:
     d = _both_ways(canon)
     # Stored, so that the join may split the edges of a node with very many of them.
-    m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
+    m = stored(d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     out = (d.where(F.col("v") > F.col("u")).join(m, "u")
             .select(F.col("v").alias("u"), F.col("m").alias("v")))
     return _canonical(out)
@@ -39,7 +39,7 @@ def _large_star(canon: DataFrame) -> DataFrame:
 def _small_star(canon: DataFrame) -> DataFrame:
     d = _both_ways(canon)
     smaller = d.where(F.col("v") < F.col("u"))
-    m = smaller.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
+    m = stored(smaller.groupBy("u").agg(F.min("v").alias("m")))
     out = (smaller.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                   .unionByName(m.select(F.col("u"), F.col("m").alias("v"))))
     return _canonical(out)

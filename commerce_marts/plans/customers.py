@@ -17,7 +17,7 @@ from commerce_marts.functions.text import fold_accents
 from commerce_marts.operators.components import connected_components
 from commerce_marts.operators.dedup import dedup_keep_first
 from commerce_marts.plans.staging import TRIM_SQL, stage_customer_pii, staging_ctes
-from commerce_marts.session import checkpoint_root, job_output
+from commerce_marts.session import checkpoint_root, job_output, stored
 from commerce_marts.sources.catalog import publish_restricted, publish_table
 from commerce_marts.sources.csv import csv_export, csv_load_declared
 from commerce_marts.sources.tables import read_ordered, read_table
@@ -125,6 +125,17 @@ def shared_email_hash_groups(spark: SparkSession, base: str) -> DataFrame:
                .where(F.col("customers") >= 2))
 
 
+def hash_links(holders: DataFrame) -> DataFrame:
+    """Edges (u, v) from each holder (customer_id, h) of a hash to its smallest holder.
+
+    The smallest holders are stored first, so that the join can split a hash with very many
+    holders among several tasks."""
+    anchors = stored(holders.groupBy("h").agg(F.min("customer_id").alias("anchor")))
+    return (holders.join(anchors, "h")
+                   .select(F.col("customer_id").alias("u"), F.col("anchor").alias("v"))
+                   .where(F.col("u") != F.col("v")))
+
+
 def identity_groups(security: DataFrame) -> DataFrame:
     """Connected components of customer ids linked by a shared email or phone hash.
 
@@ -141,16 +152,12 @@ def identity_groups(security: DataFrame) -> DataFrame:
                  F.lit(None).cast("string"))).alias("h"))
              .distinct().checkpoint(eager=True))
     holders = pairs.where(F.col("h").isNotNull())
-    anchors = holders.groupBy("h").agg(F.min("customer_id").alias("anchor"))
-    edges = (holders.join(anchors, "h")
-                    .select(F.col("customer_id").alias("u"), F.col("anchor").alias("v"))
-                    .where(F.col("u") != F.col("v")))
-    labels = connected_components(edges)
+    labels = connected_components(hash_links(holders))
     nodes = pairs.select("customer_id").distinct()
     grouped = (nodes.join(labels.withColumnRenamed("node", "customer_id"), "customer_id", "left")
                     .select("customer_id",
                             F.coalesce("component", "customer_id").alias("group_id")))
-    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = stored(grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")))
     return grouped.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
 
 

@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commerce_marts.plans.contracts import ContractViolation, enforce_contract
 from commerce_marts.plans.customers import anonymized_customers, crm_customers, customer_security
-from commerce_marts.plans.quality import (TESTS, ContractViolation, BuildFrames, enforce_contract,
-                                          run_tests)
+from commerce_marts.plans.quality import TESTS, BuildFrames, run_tests
 from commerce_marts.plans.staging import CONTRACTS, MODELS
 from commerce_marts.sources.catalog import (CORE_LAYER, DEFAULT_PREFIX, RESTRICTED_LAYER,
                                             database_name, publish_restricted, publish_table,
@@ -151,8 +151,11 @@ def validated_publish(frames: BuildFrames, prefix: str = DEFAULT_PREFIX) -> Data
     return out
 
 
-def validated_mart_build(spark: SparkSession, base: str) -> DataFrame:
-    """The gated daily build over the raw tables below ``base``. Its marts live in databases
-    named after the input folder, so builds over different inputs never share marts."""
+def validated_mart_build(spark: SparkSession, base: str, prefix: str | None = None) -> DataFrame:
+    """The gated daily build over the raw tables below ``base``.
+
+    With ``prefix`` (``DEFAULT_PREFIX`` for the core database that analysts read) the marts go to
+    that prefix's databases. Without it they go to databases named after the input folder, so
+    trial builds over different inputs never share marts."""
     tag = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:8]
-    return validated_publish(BuildFrames(spark, base), prefix=f"daily_{tag}")
+    return validated_publish(BuildFrames(spark, base), prefix=prefix or f"daily_{tag}")

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from commerce_marts.plans.contracts import check_contract
 from commerce_marts.plans.staging import CONTRACTS, MODELS, PASS_THROUGH, RAW_PREFIX, staging_ctes
 from commerce_marts.sources.tables import read_table
 
@@ -177,37 +178,6 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame,
                  .join(keys, F.col(column) == F.col("_parent_key"), "left_anti"))
 
 
-def check_contract(df: DataFrame, contract: T.StructType, model_name: str = "") -> list[tuple]:
-    """Compare a schema with its contract, ignoring column order. Returns rows of
-    (model, column, expected type, actual type, status); status is ok, missing, extra or
-    mistyped. Only schema metadata is inspected, no data."""
-    actual = {f.name: f.dataType for f in df.schema.fields}
-    expected = {f.name: f.dataType for f in contract.fields}
-    rows = []
-    for name, dtype in expected.items():
-        if name not in actual:
-            rows.append((model_name, name, dtype.simpleString(), None, "missing"))
-        else:
-            status = "ok" if actual[name] == dtype else "mistyped"
-            rows.append((model_name, name, dtype.simpleString(), actual[name].simpleString(),
-                         status))
-    for name, dtype in actual.items():
-        if name not in expected:
-            rows.append((model_name, name, None, dtype.simpleString(), "extra"))
-    return rows
-
-
-class ContractViolation(ValueError):
-    """A contract-enforced model does not match its declared schema."""
-
-
-def enforce_contract(df: DataFrame, contract: T.StructType, model_name: str) -> DataFrame:
-    bad = [r for r in check_contract(df, contract, model_name) if r[4] != "ok"]
-    if bad:
-        raise ContractViolation(f"{model_name}: " + "; ".join(f"{r[1]} {r[4]}" for r in bad))
-    return df
-
-
 # ---------------------------------------------------------------------------------------------
 # Fused evaluation of the declared tests.
 
@@ -275,10 +245,20 @@ def _twins(tests: Sequence[DataTest]) -> dict[str, str]:
     return twins
 
 
+def _null_counts(frame: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+    """(test_key, value '', rows) for the not-null tests that fail, from one aggregation."""
+    counts = frame.agg(*[F.count_if(_column_in_fused(t).isNull()).alias(f"n{i}")
+                         for i, t in enumerate(tests)])
+    rows = [F.struct(F.lit(t.key).alias("test_key"), F.lit("").alias("value"), F.col(f"n{i}").alias("rows"))
+            for i, t in enumerate(tests)]
+    return counts.select(F.inline(F.array(*rows))).where(F.col("rows") > 0)
+
+
 def _value_rows(frames: BuildFrames, tests: Sequence[DataTest]) -> DataFrame:
     """(test_key, value, rows) for the not-null, unique and accepted-values tests.
 
-    Each raw table is scanned once for all of these tests, raw and staged: every row is
+    Each raw table is scanned once for all of these tests, raw and staged. A table with only
+    not-null tests is counted in one aggregation (value ''). In the others every row is
     exploded into one (test, value) pair per test that keeps it -- a not-null test keeps the
     row only when its column is NULL (value ''), a unique test keeps every non-NULL value, an
     accepted-values test keeps non-NULL rejected values -- and the pairs are grouped once,
@@ -290,9 +270,12 @@ def _value_rows(frames: BuildFrames, tests: Sequence[DataTest]) -> DataFrame:
     for t in tests:
         if t.check_name in _VALUE_CHECKS and t.key not in twins:
             by_table.setdefault(t.raw_table, []).append(t)
-    parts = []
+    parts, counts = [], []
     for table, ts in by_table.items():
         frame = _frame_of_table(frames, table, ts)
+        if all(t.check_name == "not_null" for t in ts):
+            counts.append(_null_counts(frame, ts))
+            continue
         pairs = []
         for t in ts:
             col = _column_in_fused(t)
@@ -307,8 +290,10 @@ def _value_rows(frames: BuildFrames, tests: Sequence[DataTest]) -> DataFrame:
             pairs.append(F.struct(F.lit(t.key).alias("test_key"), value.alias("value")))
         exploded = frame.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
         parts.append(exploded.where(F.col("value").isNotNull()))
-    union = reduce(DataFrame.unionByName, parts)
-    counted = union.groupBy("test_key", "value").agg(F.count(F.lit(1)).alias("rows"))
+    if parts:
+        counts.append(reduce(DataFrame.unionByName, parts).groupBy("test_key", "value")
+                      .agg(F.count(F.lit(1)).alias("rows")))
+    counted = reduce(DataFrame.unionByName, counts)
     if not twins:
         return counted
     shared: dict[str, list[str]] = {}

@@ -13,7 +13,6 @@ from commerce_marts.functions.casts import cents
 from commerce_marts.functions.time import (days_between, hours_between, months_between_starts,
                                            utc_date, utc_month)
 from commerce_marts.operators.asof import DailySeries, daily_series
-from commerce_marts.operators.joins import broadcast_if_small
 from commerce_marts.plans import facts
 from commerce_marts.plans.quality import ORDER_STATUSES
 from commerce_marts.plans import reference_sql as sql
@@ -104,7 +103,7 @@ def category_sales_english(spark: SparkSession, base: str) -> DataFrame:
     review_means = (order_categories.join(scores, "order_id")
                     .groupBy("category_name")
                     .agg(F.avg(F.col("review_score").cast("double")).alias("avg_review_score")))
-    english = broadcast_if_small(
+    english = (
         stage_product_category_translation(read_table(spark, base, "category_translation"))
         .distinct()
         .withColumnRenamed("product_category_name", "category_name"))

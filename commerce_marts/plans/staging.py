@@ -19,6 +19,7 @@ from commerce_marts.functions.keys import surrogate_key
 from commerce_marts.functions.text import (fill_default, flatten_newlines, fold_accents,
                                            lower_trimmed, sentinel_to_null, trim_text,
                                            upper_trimmed)
+from commerce_marts.plans.contracts import enforce_contract
 from commerce_marts.sources.tables import read_table
 
 _PII_TEXT = ("real_name", "email", "phone_number", "home_address", "original_city",
@@ -73,10 +74,6 @@ PASS_THROUGH: dict[tuple[str, str], tuple[str, str]] = {
     ("stg_exchange_rates", "source_currency"): ("exchange_rates", "source_currency"),
 }
 
-# Models whose contract is enforced at build time; products, rates and translations opt out.
-ENFORCED_CONTRACTS = tuple(CONTRACTS)
-
-
 # Prefix of raw columns carried through a model next to its output (used by fused checks).
 RAW_PREFIX = "__raw__"
 
@@ -204,9 +201,11 @@ MODELS = {
 
 
 def staged(spark: SparkSession, base: str, model: str) -> DataFrame:
-    """Build one staging model from the raw tables below ``base``."""
+    """Build one staging model from the raw tables below ``base``. Raises ``ContractViolation``
+    when the model has a contract and breaks it."""
     table, fn = MODELS[model]
-    return fn(read_table(spark, base, table))
+    built = fn(read_table(spark, base, table))
+    return enforce_contract(built, CONTRACTS[model], model) if model in CONTRACTS else built
 
 
 def stg_customer_pii(spark: SparkSession, base: str) -> DataFrame:

@@ -9,8 +9,9 @@ has none (a bare local session), a folder under the warehouse is used instead.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -42,6 +43,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or path).rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet below the checkpoint folder and read back.
+
+    Like a checkpoint this cuts the lineage and survives lost executors. Unlike one it forgets
+    how the rows were partitioned, so adaptive execution can split a hot key in a later join.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stream_checkpoint(spark: SparkSession, job: str, *inputs: str) -> str:
     """Checkpoint location of one streaming job over the given inputs.
 

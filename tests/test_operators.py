@@ -12,7 +12,6 @@ from commerce_marts.operators.components import connected_components
 from commerce_marts.operators.dedup import dedup_keep_first, dedup_keep_last, load_counts
 from commerce_marts.operators.history import (date_range_chunks, history_upsert, lookback_window,
                                               union_batches)
-from commerce_marts.operators.joins import broadcast_if_small
 from commerce_marts.operators.versioned import VersionedTable
 
 
@@ -93,8 +92,6 @@ def test_carry_forward_and_asof_lookup(spark):
     facts = spark.createDataFrame([(dt.date(2020, 1, d),) for d in (1, 4, 6, 9)], "d date")
     looked = {r.d.day: r.exchange_rate for r in series.lookup(facts, "d").collect()}
     assert looked == {1: None, 4: 0.3, 6: 0.6, 9: 0.6}
-    small = {r.d.day: r.exchange_rate for r in series.lookup(facts, "d", max_broadcast_rows=1).collect()}
-    assert small == looked
 
 
 def _components_brute_force(edges, nodes):
@@ -147,19 +144,3 @@ def test_versioned_table(spark, scratch):
     table.write(spark.range(7), version=1)
     assert table.latest_version() == 1 and table.read().count() == 7
     assert table.latest_version(before=1) == 0
-
-
-def _plan(df) -> str:
-    import contextlib
-    import io
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(True)
-    return out.getvalue()
-
-
-def test_broadcast_only_when_small(spark):
-    hinted = spark.range(1000).join(broadcast_if_small(spark.range(10), max_rows=50), "id")
-    plain = spark.range(1000).join(broadcast_if_small(spark.range(100), max_rows=50), "id")
-    assert "broadcast" in _plan(hinted).lower().split("== optimized")[0]
-    assert "ResolvedHint" not in _plan(plain)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from commerce_marts.plans import buyers, customers, geo, loads, quality, rates, sales, staging
+from commerce_marts.plans import buyers, customers, geo, loads, quality, rates, reviews, sales, staging
 from oracle import assert_same_rows, duckdb_over
 
 CASES = [
@@ -26,6 +26,7 @@ CASES = [
     ("orphan_child_keys", quality.orphan_child_keys, quality.ORPHAN_CHILD_KEYS_SQL),
     ("primary_key_report", quality.primary_key_report, quality.PRIMARY_KEY_REPORT_SQL),
     ("foreign_key_report", quality.foreign_key_report, quality.FOREIGN_KEY_REPORT_SQL),
+    ("review_complaint_words", reviews.review_complaint_words, reviews.REVIEW_COMPLAINT_WORDS_SQL),
     ("load_counts", loads.load_counts, loads.LOAD_COUNTS_SQL),
     ("rates_json_flatten", rates.rates_json_flatten, rates.RATES_JSON_FLATTEN_SQL),
     ("rate_latest_per_date", rates.rate_latest_per_date, rates.RATE_LATEST_PER_DATE_SQL),

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from commerce_marts.plans import staging
+from commerce_marts.plans.contracts import ContractViolation, check_contract
 from commerce_marts.plans.publish import validated_publish
-from commerce_marts.plans.quality import (BuildFrames, check_accepted_values,
-                                          check_contract, check_relationships, check_unique,
-                                          run_tests, TESTS)
+from commerce_marts.plans.quality import (BuildFrames, check_accepted_values, check_relationships,
+                                          check_unique, run_tests, TESTS)
 from commerce_marts.sources.catalog import table_tags
 from commerce_marts.sources.tables import RAW_TABLES, read_table
 
@@ -136,7 +137,6 @@ def test_core_marts_equal_their_models_and_a_broken_contract_is_refused(spark, s
     from pyspark.sql import functions as F
 
     from commerce_marts.plans import publish
-    from commerce_marts.plans.quality import BuildFrames, ContractViolation
 
     publish.core_marts_publish(spark, small).collect()
     frames = BuildFrames(spark, small)
@@ -149,3 +149,21 @@ def test_core_marts_equal_their_models_and_a_broken_contract_is_refused(spark, s
     broken.model = lambda name: orders.select(F.lit(1).alias("order_id"))
     with pytest.raises(ContractViolation):
         publish._publish(broken, publish.CORE_MARTS[0], "brokenmarts")
+
+
+def test_a_staging_model_that_breaks_its_contract_is_refused(spark, small, tmp_path):
+    orders = read_table(spark, small, "order_headers")
+    orders.withColumn("order_id", F.lit(1)).write.parquet(str(tmp_path / "order_headers.parquet"))
+    with pytest.raises(ContractViolation, match="order_id mistyped"):
+        staging.stg_order(spark, str(tmp_path))
+
+
+def test_null_counts_without_exploding_rows(spark, small):
+    raw = {name: df.distinct() for name, df in _raw_frames(spark, small).items()}
+    lng = "geolocation_lng"
+    raw["geolocation"] = raw["geolocation"].withColumn(
+        lng, F.when(F.xxhash64("geolocation_lat") % 3 != 0, F.col(lng)))
+    report = {(r.table_name, r.column_name): r.failures for r in run_tests(BuildFrames(spark, raw=raw)).collect()
+              if r.check_name == "not_null"}
+    missing = raw["geolocation"].where(F.col(lng).isNull()).count()
+    assert missing > 0 and report[("geolocation", lng)] == missing
