@@ -87,7 +87,9 @@ def link(sets: list[np.ndarray], components: list, percent: int = 80) -> list[in
         if (100 + percent) * most < percent * (a.smallest + b.smallest):
             continue
         if a.children or b.children:
-            larger, other = (a, b) if len(a.members) >= len(b.members) else (b, a)
+            # A node above a single set has as many members as a leaf, but only the node can be opened.
+            first_larger = (len(a.members), len(a.children)) >= (len(b.members), len(b.children))
+            larger, other = (a, b) if first_larger else (b, a)
             todo += [(c, other) for c in larger.children]
             continue
         i, j = a.members[0], b.members[0]
