@@ -2,7 +2,8 @@
 
 The lexicon holds terms and word stems that labelled texts show to be toxic. It is a trie; a
 Levenshtein automaton runs over it, so one pass over a word finds every term within the allowed
-edits. How far each match can be trusted, by term and number of edits, is learned too. A match
+edits. How far a term can be trusted is learned too, and each edit lowers it; a similar word that
+the labelled texts hold themselves, such as a harmless neighbour, goes by its own labels. A match
 that its context shows to be quoted counts less than one addressed to the reader.
 """
 
@@ -119,16 +120,18 @@ class LexiconAutomaton:
 
 
 class ToxicityModel:
-    """A lexicon with the trust in each (term, edits), between 0 and 1."""
+    """A lexicon with the trust in each (term, edits), between 0 and 1, and in single words that
+    go before it."""
 
     def __init__(self, terms: list[str], trust: dict[tuple[int, int], float], quoted: float = 0.3,
-                 window: int = 80):
-        self.automaton, self.trust = LexiconAutomaton(terms), trust
+                 window: int = 80, neighbours: dict[str, float] | None = None):
+        self.automaton, self.trust, self.neighbours = LexiconAutomaton(terms), trust, neighbours or {}
         self.quoted, self.window = quoted, window
         self.words = common.WordTable(self._trusts)
 
     def _trusts(self, words: list[str]) -> list[float]:
-        return [self.trust.get(self.automaton.match(w), 0.0) for w in words]
+        return [self.neighbours[w] if w in self.neighbours else self.trust.get(self.automaton.match(w), 0.0)
+                for w in words]
 
     def _is_quoted(self, text: str, start: int, end: int) -> bool:
         """Whether a quotation opens before the term and closes after it, within the window."""
@@ -156,14 +159,17 @@ class ToxicityModel:
         return scores, spans
 
 
-def fit(texts: DataFrame, least_texts: int = 5, precision: float = 0.9, trusted: float = 0.8) -> ToxicityModel:
+def fit(texts: DataFrame, least_texts: int = 5, precision: float = 0.9, trusted: float = 0.8,
+        per_edit: float = 0.8) -> ToxicityModel:
     """Learn the lexicon from labelled texts (text, toxic 0 or 1).
 
     A term is a word of at least ``least_texts`` texts of which a share of ``precision`` is
     toxic. Stems of 4 to 6 letters count the same way over the words that begin with them, with
     twice as many occurrences. Of near copies, which share most of their passages, one text counts.
-    Matches with edits are kept where their own share is at least
-    ``trusted``. Without toxic texts the lexicon is empty and every score is 0.
+    Terms are kept where the share of their exact matches is at least ``trusted``. A misspelling has
+    that share times ``per_edit`` for each edit. Where labelled texts hold the similar word itself,
+    its own share decides, and has to be at least ``trusted`` too. Without toxic texts the lexicon is
+    empty and every score is 0.
     """
     checkpoint_root(texts.sparkSession)
     words = F.split(F.lower("text"), r"[^\p{L}]+")
@@ -192,15 +198,19 @@ def fit(texts: DataFrame, least_texts: int = 5, precision: float = 0.9, trusted:
 
     def matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hits = [(*m, t, n) for w, t, n in zip(batch["word"], batch["toxic"], batch["n"])
+            hits = [(w if m[1] else None, *m, t, n) for w, t, n in zip(batch["word"], batch["toxic"], batch["n"])
                     if (m := automaton.value.match(w))]
-            yield pd.DataFrame(hits, columns=["term", "edits", "toxic", "n"])
+            yield pd.DataFrame(hits, columns=["word", "term", "edits", "toxic", "n"])
 
-    sums = (table.mapInPandas(matches, "term long, edits long, toxic long, n long")
-            .groupBy("term", "edits").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).collect())
-    share = {(r["term"], r["edits"]): (r["toxic"] + 0.1) / (r["n"] + 0.2) for r in sums}
+    sums = (table.mapInPandas(matches, "word string, term long, edits long, toxic long, n long")
+            .groupBy("word", "term", "edits").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).collect())
     automaton.unpersist()
-    return ToxicityModel(terms, {k: p for k, p in share.items() if p >= trusted})
+    exact = {r["term"]: (r["toxic"] + 0.1) / (r["n"] + 0.2) for r in sums if not r["edits"]}
+    trust = {(i, edits): p * per_edit ** edits for i, p in exact.items() if p >= trusted
+             for edits in range(allowed_edits(terms[i].removesuffix("*")) + 1)}
+    # What a misspelling is trusted with counts like one more labelled text.
+    own = {r["word"]: (r["toxic"] + trust.get((r["term"], r["edits"]), 0)) / (r["n"] + 1) for r in sums if r["edits"]}
+    return ToxicityModel(terms, trust, neighbours={w: p if p >= trusted else 0.0 for w, p in own.items()})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
