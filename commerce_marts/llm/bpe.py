@@ -1,8 +1,10 @@
-"""Byte-level BPE over a table of distinct words.
+"""Byte-level BPE over tables of distinct words.
 
-Spark splits the texts into the words that the encoding never crosses. Each distinct word is
-encoded once, and its ids are joined back at every position where it stands. Decoding joins
-each id with its piece. Both keep the whole text, in order, within its own row.
+Spark splits the texts into the words that the encoding never crosses. Each Python worker keeps
+a table of bounded size with the ids of the words it has met, and looks them up at every position;
+a word is encoded again by other workers, and after a full table was emptied. Decoding looks up
+each id in an array of pieces. Neither joins tables, so no row per word position is shuffled.
+Both keep the whole text, in order, within its own row.
 """
 
 from __future__ import annotations
