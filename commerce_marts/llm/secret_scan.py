@@ -2,8 +2,9 @@
 
 The rules are regular expressions. They are compiled together: their syntax trees give a
 nondeterministic automaton, subset construction makes it deterministic, and minimisation
-shrinks it. Its transition arrays then scan each text once, byte by byte, for all rules. A rule
-that the automaton reports for a text gives its exact spans there.
+shrinks it. Its transition arrays then scan each text once, byte by byte, and tell which rules
+match somewhere in it. It is a filter: the exact spans come from the regular expression of each
+rule it reports, run over that text again.
 """
 
 from __future__ import annotations
