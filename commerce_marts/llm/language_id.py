@@ -89,26 +89,31 @@ class PieceUnigrams:
             alpha[b] += alpha[a] * self.p[rows[k]]
         return alpha
 
-    def log_likelihood(self, words: list[str]) -> np.ndarray:
-        """Log probability of each word in each language. Runs of letters over ``longest_run``
-        are cut into pieces of that length, which keeps the products in range."""
+    def _parts(self, words: list[str]) -> tuple[np.ndarray, list[str]]:
+        """The parts of words with their start mark, after the position of the word each is from. Runs of
+        letters over ``longest_run`` are cut into parts of that length, which keeps the products
+        in range."""
         step = self.longest_run
         marked = [WORD_START + w for w in words]
         parts = [(i, w[k:k + step]) for i, w in enumerate(marked) for k in range(0, len(w), step)]
+        return np.array([i for i, _ in parts], dtype=np.int64), [w for _, w in parts]
+
+    def log_likelihood(self, words: list[str]) -> np.ndarray:
+        """Log probability of each word in each language."""
         out = np.zeros((len(words), self.p.shape[1]))
-        owner = np.array([i for i, _ in parts], dtype=np.int64)
-        for at, spans, rows in self._lattices([w for _, w in parts]):
+        owner, parts = self._parts(words)
+        for at, spans, rows in self._lattices(parts):
             np.add.at(out, owner[at], np.log(np.maximum(self._forward(spans, rows)[-1], 1e-300)))
         return out
 
     def expected_counts(self, words: list[str], weights: np.ndarray) -> np.ndarray:
         """How often each piece is expected per language, words weighted by their counts."""
         out = np.zeros_like(self.p)
-        marked = [(WORD_START + w)[:self.longest_run] for w in words]
-        for at, spans, rows in self._lattices(marked):
+        owner, parts = self._parts(words)
+        for at, spans, rows in self._lattices(parts):
             alpha = self._forward(spans, rows)
             beta = np.zeros_like(alpha)
-            beta[-1] = weights[at] / np.maximum(alpha[-1], 1e-300)
+            beta[-1] = weights[owner[at]] / np.maximum(alpha[-1], 1e-300)
             for k in range(len(spans) - 1, -1, -1):
                 a, b = spans[k]
                 p = self.p[rows[k]]
