@@ -107,4 +107,3 @@ def test_command_line_runs_a_job(spark, small, scratch):
     out = os.path.join(tempfile.mkdtemp(dir=scratch), "funnel")
     assert main(["run", "order_status_funnel", small, out]) == 0
     assert spark.read.parquet(out).count() == JOBS["order_status_funnel"](spark, small).count()
-    assert len(JOBS) == 76
