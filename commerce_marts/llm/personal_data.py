@@ -54,7 +54,7 @@ GIVEN_NAMES = frozenset("""
     Jessica Thomas Sarah Charles Karen Daniel Emily Peter Anna Hans Ursula Klaus Monika Stefan Sabine Andreas Petra
     Jürgen Heike Lukas Lena Pierre Marie Jean Nathalie Philippe Isabelle Nicolas Camille Antoine Chloé Carlos María
     José Carmen Antonio Ana Francisco Laura Javier Lucía Miguel Sofía Pablo Elena""".split())
-# Country codes of bank account numbers in western Europe and Brazil.
+# Country codes that bank account numbers of western Europe and Brazil begin with.
 ACCOUNT_COUNTRIES = frozenset("AT BE BR CH DE DK ES FI FR GB IE IT LU NL NO PT SE".split())
 # Words before numbers and names that are not personal.
 DISMISSING = frozenset("""
@@ -122,7 +122,7 @@ def _by_gazetteer(kind: str, value: str) -> int:
     if kind == "person":
         return 1 if value.split(" ")[0] in GIVEN_NAMES else -1
     if kind == "account":
-        return 1 if value[:2] in ACCOUNT_COUNTRIES else -1
+        return 0 if value[:2] in ACCOUNT_COUNTRIES else -1  # a country alone doesn't make an account
     return 0
 
 
