@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from commerce_marts.llm import common
 from commerce_marts.session import stored
 from commerce_marts.sources.tables import read_table
 
-SHARD_BYTES = 32_000_000
+SHARD_BYTES = 4_000_000
 LEAST_DOCUMENTS, TOP_TERMS, ONE = 10, 10, 1_000_000_000
 BLOCK_ROWS, CELLS = 200_000, 2_000_000
 
@@ -100,30 +101,18 @@ def count_shard(texts: pa.Array, groups: np.ndarray) -> tuple[pa.Array, np.ndarr
     return words, pair % width, occurrences, np.bincount(inverse)
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size > SHARD_BYTES:
-            yield pa.Table.from_batches(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def term_counts(docs: DataFrame) -> DataFrame:
     """``lang, source, term, occurrences, documents`` per shard of ``docs`` (lang, source, text).
     Every group of a shard also has one row without a term, so that groups without words show."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
-            names = shard.select(["lang", "source"]).append_column("row", pa.array(np.arange(len(shard))))
+        for shard in (part for batch in batches for part in common.slices(batch, "text", SHARD_BYTES)):
+            names = pa.table([*shard.columns[:2], np.arange(len(shard))], names=["lang", "source", "row"])
             groups = names.group_by(["lang", "source"]).aggregate([("row", "list")]).combine_chunks()
             member = np.zeros(len(shard), dtype=np.int64)
             rows = groups["row_list"].combine_chunks()
             member[rows.flatten().to_numpy()] = np.repeat(np.arange(len(groups)), rows.value_lengths().to_numpy())
-            words, group, occurrences, documents = count_shard(shard["text"].combine_chunks(), member)
+            words, group, occurrences, documents = count_shard(shard["text"], member)
             none = np.zeros(len(groups), dtype=np.int64)
             group = pa.array(np.concatenate([group, np.arange(len(groups))]))
             yield from pa.table({
