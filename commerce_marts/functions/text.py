@@ -3,7 +3,6 @@
 import unicodedata
 from functools import lru_cache
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,26 +37,36 @@ def normalize_case(c: Column, upper: bool = False) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _decomposition_table() -> tuple[str, str]:
-    """Pairs (precomposed, base letter) for every BMP character whose canonical
-    decomposition is one base character followed only by combining marks.
+def decomposition_table() -> tuple[str, str]:
+    """Characters and what is left of them without accents, for ``translate``.
 
-    Generated from the Unicode database by rule, so ``translate`` with this table followed by
-    removing ``\\p{M}`` equals NFD followed by dropping combining marks for these characters.
+    The first part pairs every character whose canonical decomposition is one base letter and
+    combining marks with that letter. The marks themselves follow without a counterpart, which makes
+    ``translate`` drop them. Generated from the Unicode database; Hangul is left to arithmetic.
     """
-    src, dst = [], []
-    for cp in range(0x00C0, 0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
-        nfd = unicodedata.normalize("NFD", ch)
-        if nfd == ch:
-            continue
-        base = "".join(x for x in nfd if not unicodedata.category(x).startswith("M"))
-        if len(base) == 1 and base != ch:
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
+    source, base, marks = [], [], []
+    for character in map(chr, range(0x80, 0x110000)):
+        if unicodedata.category(character).startswith("M"):
+            marks.append(character)
+        elif unicodedata.decomposition(character) and not "\uac00" <= character <= "\ud7a3":
+            left = [c for c in unicodedata.normalize("NFD", character) if not unicodedata.category(c).startswith("M")]
+            if left != [character]:
+                source.append(character)
+                base += left
+    return "".join(source + marks), "".join(base)
+
+
+def _character(code: Column) -> Column:
+    """The character of a code point below 65,536."""
+    return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+
+
+def _hangul_letters(character: Column) -> Column:
+    """The two or three letters that make up a Hangul syllable; other characters stay."""
+    place = F.ascii(character) - 0xAC00
+    lead, vowel, tail = 0x1100 + F.floor(place / 588), 0x1161 + F.floor(place % 588 / 28), place % 28
+    letters = F.concat(_character(lead), _character(vowel), F.when(tail > 0, _character(0x11A7 + tail)).otherwise(""))
+    return F.when(character.between("\uac00", "\ud7a3"), letters).otherwise(character)
 
 
 def fold_accents(c: Column) -> Column:
@@ -65,9 +74,10 @@ def fold_accents(c: Column) -> Column:
 
     Characters without a decomposition ('ł', 'º', 'ß', mis-decoded bytes) stay as they are.
     """
-    src, dst = _decomposition_table()
-    decomposed = F.translate(trim_text(c), src, dst)
-    return F.lower(F.regexp_replace(decomposed, r"\p{M}", ""))
+    text = trim_text(c)
+    plain = F.translate(text, *decomposition_table())
+    letters = F.array_join(F.transform(F.split(plain, ""), _hangul_letters), "")
+    return F.lower(F.when(text.rlike("[\uac00-\ud7a3]"), letters).otherwise(plain))
 
 
 def sentinel_to_null(c: Column, sentinel: str = "NaN") -> Column:
@@ -83,20 +93,3 @@ def flatten_newlines(c: Column) -> Column:
 def fill_default(c: Column, default: str = "unknown") -> Column:
     """Replace NULL by a default; empty strings stay."""
     return F.coalesce(c, F.lit(default))
-
-
-def _strip_marks(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else "".join(
-        ch for ch in unicodedata.normalize("NFD", t) if not unicodedata.category(ch).startswith("M")))
-
-
-@lru_cache(maxsize=1)
-def _nfd_fold_udf():
-    return F.pandas_udf(_strip_marks, "string")
-
-
-def fold_accents_any_script(c: Column) -> Column:
-    """Like ``fold_accents`` but with full canonical decomposition for every script (Hangul,
-    characters outside the Basic Multilingual Plane). Runs as an Arrow-batched pandas UDF, so
-    it is slower than ``fold_accents``; use it only where text needs it."""
-    return F.lower(_nfd_fold_udf()(trim_text(c)))

@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commerce_marts.plans import (approx, buyers, customers, geo, learning, loads, publish, quality, rates,
-                                  reviews, sales, staging)
+from commerce_marts.plans import (analyst_marts, approx, buyers, customers, forecast, geo, learning, loads, publish,
+                                  quality, rates, retention, reviews, sales, staging, views)
 from commerce_marts.streaming import orders as order_streams
 from commerce_marts.streaming import rates as rate_streams
 from commerce_marts.streaming import reviews as review_streams
@@ -37,6 +37,11 @@ JOBS: dict[str, Job] = {
     "load_counts": loads.load_counts,
     "core_marts_publish": publish.core_marts_publish,
     "validated_mart_build": publish.validated_mart_build,
+    "sales_fact_mart": analyst_marts.sales_fact_mart,
+    "customer_profile_mart": analyst_marts.customer_profile_mart,
+    "persistent_model_views": views.persistent_model_views,
+    "expired_pii_purge": retention.expired_pii_purge,
+    "category_demand_forecast": forecast.category_demand_forecast,
     "review_complaint_words": reviews.review_complaint_words,
     "rates_json_flatten": rates.rates_json_flatten,
     "rate_latest_per_date": rates.rate_latest_per_date,

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commerce_marts.session import made_here, remove_made_here
+
 _MANIFEST_SCHEMA = "version bigint, written bigint, path string"
 
 
@@ -64,8 +66,25 @@ class VersionedTable:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
         attempt = f"{version:012d}-{uuid.uuid4().hex}"
-        path = f"{self.root}/v={attempt}"
+        path = made_here(f"{self.root}/v={attempt}")
         df.write.parquet(path)
         entry = self.spark.createDataFrame([(version, time.time_ns(), path)], _MANIFEST_SCHEMA)
-        entry.coalesce(1).write.json(f"{self._manifest}/{attempt}")
+        entry.coalesce(1).write.json(made_here(f"{self._manifest}/{attempt}"))
         return version
+
+    def remove_superseded(self, keep: int = 2) -> tuple[int, int]:
+        """Delete all but the newest ``keep`` versions with their manifest entries, and attempts
+        that a later one of the same version replaced. Only what this process wrote is deleted.
+        Returns how many copies were deleted and how many are left."""
+        entries = self._entries()
+        rows = sorted(entries.collect(), key=lambda r: (r["version"], r["written"]), reverse=True) if entries else []
+        newest: dict[int, str] = {}
+        for r in rows:
+            newest.setdefault(r["version"], r["path"])
+        kept, deleted = set(list(newest.values())[:keep]), 0
+        for r in rows:
+            # The entry goes first, so that no reader is sent to a folder that is being deleted.
+            attempt = r["path"].rpartition("/v=")[2]
+            if r["path"] not in kept and remove_made_here(self.spark, f"{self._manifest}/{attempt}"):
+                deleted += remove_made_here(self.spark, r["path"])
+        return deleted, len(rows) - deleted

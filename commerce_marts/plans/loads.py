@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,21 +69,45 @@ def raw_bulk_load(spark: SparkSession, files: Sequence[str],
     clear personal data load into '<prefix>_raw_restricted', stored under the restricted
     root and tagged 'pii' and 'sensitive' like the CRM mart.
     """
-    counts, failures = [], []
-    for path in files:
-        name = raw_table_name(path)
-        try:
-            table = _load_table(spark, name, path, schemas, required, prefix)
-        except Exception as error:  # any reason to refuse a file must leave the others alone
-            failures.append(error)
-            continue
-        counts.append(spark.table(table).agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded"))
-                      .select(F.lit(name).alias("table_name"), "rows_loaded"))
+    outcomes = load_files(spark, files, schemas, required, prefix)
+    failures = [o.error for o in outcomes if o.error]
     if len(failures) == 1:
         raise failures[0]
     if failures:
         raise ExceptionGroup("several files were refused", failures)
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(DataFrame.unionByName, [
+        spark.table(o.table).agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded"))
+        .select(F.lit(o.name).alias("table_name"), "rows_loaded") for o in outcomes])
+
+
+class LoadOutcome(NamedTuple):
+    """What became of one file: its raw table, or the reason why it was refused."""
+
+    name: str
+    table: str | None = None
+    error: Exception | None = None
+
+
+def load_files(spark: SparkSession, files: Sequence[str], schemas: Mapping[str, T.StructType] = DECLARED_SCHEMAS,
+               required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS, prefix: str = DEFAULT_PREFIX,
+               at_once: int = 4) -> list[LoadOutcome]:
+    """Load each file into its raw table, several at a time. A refused file leaves its old table as
+    it was and stops no other load."""
+
+    def load(path: str) -> LoadOutcome:
+        name = raw_table_name(path)
+        try:
+            return LoadOutcome(name, _load_table(spark, name, path, schemas, required, prefix))
+        except Exception as error:  # any reason to refuse a file must leave the others alone
+            return LoadOutcome(name, error=error)
+
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        return list(pool.map(load, files))
+
+
+def raw_layer(name: str) -> str:
+    """Layer of a raw table: clear personal data is kept apart."""
+    return RESTRICTED_RAW_LAYER if name in PII_FILES else RAW_LAYER
 
 
 def _load_table(spark: SparkSession, name: str, path: str, schemas: Mapping[str, T.StructType],

@@ -9,9 +9,11 @@ counts (69 rows) reach the driver.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ def _publish(frames: BuildFrames, mart: Mart, prefix: str) -> str:
     return publish_table(df, mart.name, layer=CORE_LAYER, tags=("analytics",), prefix=prefix)
 
 
-def _qualified(mart: Mart, prefix: str) -> str:
+def mart_table(mart: Mart, prefix: str) -> str:
     layer = RESTRICTED_LAYER if mart.restricted else CORE_LAYER
     return f"{database_name(layer, prefix)}.{mart.name}"
 
@@ -78,8 +80,8 @@ def _qualified(mart: Mart, prefix: str) -> str:
 CONCURRENT_WRITES = 4
 
 
-def _publish_all(frames: BuildFrames, marts: tuple[Mart, ...] | list[Mart],
-                 prefix: str) -> dict[str, str]:
+def publish_marts(frames: BuildFrames, marts: tuple[Mart, ...] | list[Mart],
+                  prefix: str) -> dict[str, str]:
     """Publish several marts as concurrent Spark jobs; mart name -> qualified table."""
     if not marts:
         return {}
@@ -91,7 +93,7 @@ def _publish_all(frames: BuildFrames, marts: tuple[Mart, ...] | list[Mart],
 def publish_core_marts(frames: BuildFrames, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Rebuild the nine core marts from their staging models; rows per mart after the write."""
     spark = frames.spark
-    tables = _publish_all(frames, CORE_MARTS, prefix)
+    tables = publish_marts(frames, CORE_MARTS, prefix)
     rows = []
     for mart in CORE_MARTS:
         rows.append(spark.table(tables[mart.name]).agg(F.count(F.lit(1)).alias("rows"))
@@ -106,33 +108,45 @@ def core_marts_publish(spark: SparkSession, base: str) -> DataFrame:
     return publish_core_marts(BuildFrames(spark, base))
 
 
+def _columns(frames: BuildFrames, name: str) -> list[str]:
+    """Columns of a raw table or model; none if the model can't be built from its raw table."""
+    try:
+        return frames.frame(name).columns
+    except AnalysisException:
+        return []
+
+
 def validated_publish(frames: BuildFrames, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Stage, test, then publish each mart whose inputs passed. The staging models are exposed
-    as session views under their names. One status row per mart."""
+    as session views under their names. One status row per mart.
+
+    A raw table that lacks a column blocks only the marts that need it: tests on missing columns
+    count as failed."""
     spark = frames.spark
+    present = {name: _columns(frames, name) for name in {*MODELS, *(t.raw_table for t in TESTS)}}
     for model in MODELS:
-        publish_view(frames.model(model), model)
-    results = run_tests(frames, TESTS).collect()
-    failed: dict[str, int] = {}
-    for r in results:
-        if not r["passed"]:
-            failed[r["table_name"]] = failed.get(r["table_name"], 0) + 1
-    contract_broken = set()
+        if present[model]:
+            publish_view(frames.model(model), model)
+    possible = [t for t in TESTS if t.column_name in present[t.table_name]
+                and (not t.parent or t.parent[1] in present[t.parent[0]])]
+    failed = Counter(t.table_name for t in TESTS if t not in possible)
+    failed.update(r["table_name"] for r in run_tests(frames, possible).collect() if not r["passed"])
+    contract_broken = {model for model in MODELS if not present[model]}
     for model, contract in CONTRACTS.items():
         try:
             enforce_contract(frames.model(model), contract, model)
-        except ContractViolation:
+        except (ContractViolation, AnalysisException):
             contract_broken.add(model)
 
     decisions = []
     for mart in ALL_MARTS:
         raw_table = MODELS[mart.model][0]
-        n_failed = failed.get(raw_table, 0) + failed.get(mart.model, 0)
+        n_failed = failed[raw_table] + failed[mart.model]
         decisions.append((mart, n_failed, n_failed > 0 or mart.model in contract_broken))
-    published = _publish_all(frames, [m for m, _, blocked in decisions if not blocked], prefix)
+    published = publish_marts(frames, [m for m, _, blocked in decisions if not blocked], prefix)
     status_rows = []
     for mart, n_failed, blocked in decisions:
-        qualified = published.get(mart.name, _qualified(mart, prefix))
+        qualified = published.get(mart.name, mart_table(mart, prefix))
         status_rows.append((mart.name, mart.restricted, "blocked" if blocked else "published",
                             n_failed, qualified if table_exists(spark, qualified) else None))
 

@@ -137,10 +137,15 @@ def rate_history_refresh(spark: SparkSession, base: str,
                          root: str | None = None) -> DataFrame:
     """The daily refresh of one run date: merge its look-back answers, version, export."""
     root = root or job_output(spark, "rate_history_refresh", base)
-    store = VersionedTable(spark, f"{root}/history")
-    batch = refresh_batch(read_table(spark, base, "rate_responses"), run_date)
-    merged = merge_into_history(store, read_table(spark, base, "exchange_rates"), batch)
-    _export(merged, f"{root}/export")
+    return refresh_history(VersionedTable(spark, f"{root}/history"), read_table(spark, base, "exchange_rates"),
+                           read_table(spark, base, "rate_responses"), run_date, f"{root}/export")
+
+
+def refresh_history(store: VersionedTable, history: DataFrame, responses: DataFrame, run_date: dt.date, export: str) -> DataFrame:
+    """Merge the look-back answers of one run date into ``history``, write the result as the next
+    version of ``store`` and as one sorted CSV file in the folder ``export``, and return it sorted."""
+    merged = merge_into_history(store, history, refresh_batch(responses, run_date))
+    _export(merged, export)
     return history_sort(merged)
 
 

@@ -517,7 +517,7 @@ def seller_capacity_peaks(spark: SparkSession, base: str, peaks: int = 3) -> Dat
     items is ranked over a few hundred rows. Slips are days past the shipping limit; items handed
     over in time count 0, and those not handed over have none."""
     weeks = facts.orders(spark, base, "order_purchase_timestamp", "order_delivered_carrier_date").select(
-        "order_id", F.date_trunc("week", "order_purchase_timestamp").cast("date").alias("week"),
+        "order_id", F.trunc(utc_date(F.col("order_purchase_timestamp")), "week").alias("week"),
         F.col("order_delivered_carrier_date").alias("handed_over"))
     slip = (F.unix_micros("handed_over") - F.unix_micros("shipping_limit_date")) / 86_400_000_000
     per_week = (facts.items(spark, base, "seller_id", "shipping_limit_date").join(weeks, "order_id")

@@ -9,6 +9,7 @@ has none (a bare local session), a folder under the warehouse is used instead.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,31 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_made_here: set[str] = set()
+
+
+def same_path(path: str) -> str:
+    """One spelling for a path: local ones may come with or without 'file:' and extra slashes."""
+    return re.sub("^file:/+", "/", path).rstrip("/")
+
+
+def made_here(path: str) -> str:
+    """Remember a folder that this process is about to write, so that it may remove it later."""
+    _made_here.add(same_path(path))
+    return path
+
+
+def remove_made_here(spark: SparkSession, path: str) -> bool:
+    """Delete a folder with its files if this process wrote it. All others stay, whoever names
+    them; tells whether the folder was deleted."""
+    if same_path(path) not in _made_here:
+        return False
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _made_here.remove(same_path(path))
+    return True
+
+
 def stream_checkpoint(spark: SparkSession, job: str, *inputs: str) -> str:
     """Checkpoint location of one streaming job over the given inputs.
 

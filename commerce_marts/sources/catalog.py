@@ -9,10 +9,11 @@ its own storage root so that the deployment can protect that location.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commerce_marts.session import storage_path
+from commerce_marts.session import made_here, remove_made_here, same_path, storage_path
 
 DEFAULT_PREFIX = "commerce"
 CORE_LAYER = "core"
@@ -47,9 +48,34 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def point_table(spark: SparkSession, database: str, name: str, path: str,
+                partition_by: Sequence[str] = ()) -> str:
+    """Make ``database.name`` the table over the Parquet files at ``path``. An existing table
+    switches to them in one step, unless its columns differ or it is partitioned."""
+    qualified = f"`{database}`.`{name}`"
+    written = spark.read.parquet(path).schema
+    if partition_by:
+        # Partitions have locations of their own, so a new table takes the old one's place.
+        next_one = f"`{database}`.`{name}__next`"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in written)
+        spark.sql(f"DROP TABLE IF EXISTS {next_one}")
+        spark.sql(f"CREATE TABLE {next_one} ({columns}) USING parquet PARTITIONED BY "
+                  f"({', '.join(f'`{c}`' for c in partition_by)}) LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {next_one} RECOVER PARTITIONS")
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"ALTER TABLE {next_one} RENAME TO {qualified}")
+    elif table_exists(spark, qualified) and spark.table(qualified).schema == written:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(qualified)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(f"{database}.{name}", path, "parquet", written)
+    return qualified
+
+
 def publish_table(df: DataFrame, name: str, layer: str | None = CORE_LAYER,
                   tags: tuple[str, ...] = ("analytics",), prefix: str = DEFAULT_PREFIX,
-                  location_root: str | None = None) -> str:
+                  location_root: str | None = None, partition_by: Sequence[str] = ()) -> str:
     """Rebuild a mart as a Parquet table in '<prefix>_<layer>' and tag it.
 
     Every rebuild writes a folder of its own, and the table switches to it only when the write
@@ -59,16 +85,9 @@ def publish_table(df: DataFrame, name: str, layer: str | None = CORE_LAYER,
     spark = df.sparkSession
     database = database_name(layer, prefix)
     ensure_database(spark, database, location_root)
-    path = f"{database_location(spark, database)}/{name}/{uuid.uuid4().hex}"
-    qualified = f"`{database}`.`{name}`"
-    df.write.parquet(path)
-    written = spark.read.parquet(path).schema
-    if table_exists(spark, qualified) and spark.table(qualified).schema == written:
-        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(qualified)
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.catalog.createTable(f"{database}.{name}", path, "parquet", written)
+    path = made_here(f"{database_location(spark, database)}/{name}/{uuid.uuid4().hex}")
+    df.write.partitionBy(*partition_by).parquet(path)
+    qualified = point_table(spark, database, name, path, partition_by)
     if tags:
         spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('tags' = '{','.join(tags)}')")
     return f"{database}.{name}"
@@ -98,3 +117,32 @@ def table_tags(spark: SparkSession, qualified: str) -> list[str]:
 
 def table_exists(spark: SparkSession, qualified: str) -> bool:
     return spark.catalog.tableExists(qualified)
+
+
+def table_location(spark: SparkSession, qualified: str) -> str:
+    """Folder that a table reads now."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"].rstrip("/")
+
+
+def table_copies(spark: SparkSession, qualified: str) -> list[str]:
+    """Folders of all complete copies of a published mart, newest first: the one that the table
+    reads now and those that rebuilds left behind."""
+    jvm, current = spark.sparkContext._jvm, table_location(spark, qualified)
+    root = jvm.org.apache.hadoop.fs.Path(current).getParent()
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [(s.getModificationTime(), s.getPath()) for s in files.listStatus(root) if s.isDirectory()]
+    complete = [(time, str(path)) for time, path in found if files.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))]
+    return [path for _, path in sorted(complete, reverse=True)]
+
+
+def remove_superseded(spark: SparkSession, qualified: str, keep: int = 1) -> tuple[int, list[str]]:
+    """Delete the files of a mart's superseded copies, but for the newest ``keep`` copies.
+
+    Only copies that this process wrote are deleted; the table's current one always stays. Returns
+    the number of deleted copies and the folders that are left, those of earlier processes among
+    them, which the storage's owner may remove."""
+    current = same_path(table_location(spark, qualified))
+    copies = table_copies(spark, qualified)
+    left = [c for k, c in enumerate(copies) if k < keep or same_path(c) == current or not remove_made_here(spark, c)]
+    return len(copies) - len(left), left

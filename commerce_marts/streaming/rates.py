@@ -58,6 +58,8 @@ class RateFolder:
         history = self.table.read(before) if before is not None else self._start()
         folded = fold_answers(history, rates_json_flatten(batch))
         self.table.write(folded.orderBy("date"), version=batch_id)
+        # A retried batch starts from the version before it; older ones are needed no more.
+        self.table.remove_superseded(keep=2)
 
     def result(self) -> DataFrame:
         current = self.table.read()

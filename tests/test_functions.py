@@ -136,6 +136,14 @@ def test_case_normalisation_and_strict_generalisation(spark):
 @pytest.mark.parametrize("raw,expected", [
     ("São Paulo", "sao paulo"), ("Ἀθῆναι", "αθηναι"), ("한", unicodedata.normalize("NFD", "한")),
     (None, None)])
-def test_fold_accents_any_script(spark, raw, expected):
-    from commerce_marts.functions.text import fold_accents_any_script
-    assert one(spark, fold_accents_any_script, raw) == expected
+def test_fold_accents_in_any_script(spark, raw, expected):
+    assert one(spark, fold_accents, raw) == expected
+
+
+def test_fold_accents_equals_full_decomposition(spark):
+    known = [c for c in map(chr, range(0x80, 0x110000)) if unicodedata.category(c) not in ("Cn", "Cs", "Co")]
+    texts = ["x" + "".join(known[k:k + 50]) + "x" for k in range(0, len(known), 50)]
+    plain = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.lower("t").alias("expected"), fold_accents(F.col("t")).alias("got"))
+    strip = lambda t: "".join(c for c in unicodedata.normalize("NFD", t) if not unicodedata.category(c).startswith("M"))
+    expected = spark.createDataFrame([(t, strip(t)) for t in texts], "t string, s string").select("t", F.lower("s").alias("s"))
+    assert plain.join(expected, "t").where("got != s").count() == 0

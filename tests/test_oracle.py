@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from commerce_marts.plans import buyers, customers, geo, loads, quality, rates, reviews, sales, staging
+from commerce_marts.plans import analyst_marts, buyers, customers, geo, loads, quality, rates, reviews, sales, staging
 from oracle import assert_same_rows, duckdb_over
 
 CASES = [
@@ -68,6 +68,8 @@ CASES = [
     ("seller_review_scores", sales.seller_review_scores, sales.SELLER_REVIEW_SCORES_SQL),
     ("customer_order_gaps", buyers.customer_order_gaps, buyers.CUSTOMER_ORDER_GAPS_SQL),
     ("category_cross_sell", buyers.category_cross_sell, buyers.CATEGORY_CROSS_SELL_SQL),
+    ("sales_fact_mart", analyst_marts.sales_fact_mart, analyst_marts.SALES_FACT_MART_SQL),
+    ("customer_profile_mart", analyst_marts.customer_profile_mart, analyst_marts.CUSTOMER_PROFILE_MART_SQL),
     ("seller_capacity_peaks", sales.seller_capacity_peaks, sales.SELLER_CAPACITY_PEAKS_SQL),
 ]
 
@@ -87,3 +89,13 @@ def tables(request, data_root):
 def test_matches_reference_sql(spark, tables, name, query, sql):
     base, con = tables
     assert_same_rows(query(spark, base), con, sql)
+
+
+def test_peak_weeks_dont_depend_on_the_session_time_zone(spark, small):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    expected = sorted(map(tuple, sales.seller_capacity_peaks(spark, small).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert sorted(map(tuple, sales.seller_capacity_peaks(spark, small).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

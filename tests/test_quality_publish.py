@@ -141,7 +141,7 @@ def test_core_marts_equal_their_models_and_a_broken_contract_is_refused(spark, s
     publish.core_marts_publish(spark, small).collect()
     frames = BuildFrames(spark, small)
     for mart in publish.CORE_MARTS:
-        written, model = spark.table(publish._qualified(mart, "commerce")), frames.model(mart.model)
+        written, model = spark.table(publish.mart_table(mart, "commerce")), frames.model(mart.model)
         assert written.dtypes == model.dtypes
         assert written.exceptAll(model).count() == model.exceptAll(written).count() == 0
     orders = frames.raw("order_headers")
