@@ -5,12 +5,14 @@ hashes of their shingles; signature trees then find the links within groups that
 
 Two sets with a Jaccard similarity of 0.8 share each of the smallest hashes of their union with
 that chance. That none of 13 is shared, or fewer than 8 of 32, happens to fewer than one in a
-billion linked pairs; small sets are compared by all their hashes. Everything else is exact.
+billion linked pairs; small sets are compared by all their hashes. The exact mode leaves nothing to
+chance: at most a fifth of either set's hashes are missing from the other one, so they always share
+one of the smallest fifth of each, plus one. It compares more groups for that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from commerce_marts.llm import common
 from commerce_marts.llm.signature_tree import link
 from commerce_marts.operators.components import connected_components
-from commerce_marts.session import checkpoint_root
+from commerce_marts.session import checkpoint_root, stored
 
 WORDS = 5
 SKETCH, KEYS = 32, 13
@@ -51,24 +53,29 @@ def _key(tokens: np.ndarray) -> str:
     return xxhash.xxh3_128_hexdigest(tokens.tobytes())
 
 
-def _describe(texts: list[str | None]) -> tuple[list, list, list]:
-    found = [shingles(t) for t in texts]
-    return [len(s) for s in found], [_key(s) for s in found], [s[:SKETCH].view(np.int64) for s in found]
+def _describe(percent: int, exact: bool) -> Callable[[list[str | None]], tuple[list, list, list]]:
+    def describe(texts: list[str | None]) -> tuple[list, list, list]:
+        found = [shingles(t) for t in texts]
+        most = lambda s: len(s) * (100 - percent) // 100 + 1 if exact else SKETCH
+        return [len(s) for s in found], [_key(s) for s in found], [s[:most(s)].view(np.int64) for s in found]
 
+    return describe
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """``set_key, n, doc_id, token``: sets of which a quarter of the smallest hashes, at least one,
-    occur elsewhere, with those among their first 13.
+
+def _candidates(sets: DataFrame, exact: bool) -> DataFrame:
+    """``set_key, n, doc_id, keys``: sets of which enough of the smallest hashes occur elsewhere, with
+    the shared ones among their keys. Enough is a quarter and at least one; in exact mode one.
 
     Sets go by a short hash of their key here. Should two share it, both may be kept needlessly."""
     short = F.xxhash64("set_key").alias("short")
     tokens = sets.select(short, F.posexplode("sketch").alias("rank", "token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").checkpoint()
-    found = tokens.join(shared, "token")
-    enough = (found.groupBy("short").agg(F.count("*").alias("shared"), F.collect_list(
-        F.when(F.col("rank") < KEYS, F.col("token"))).alias("keys")))
-    return (sets.select("set_key", short, "n", "doc_id", F.size("sketch").alias("size")).join(enough, "short")
-            .where("4 * shared >= size").select("set_key", "n", "doc_id", "keys").checkpoint())
+    shared = stored(tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").select("token"))
+    key = F.col("token") if exact else F.when(F.col("rank") < KEYS, F.col("token"))
+    enough = (tokens.join(shared, "token").groupBy("short")
+              .agg(F.count("*").alias("shared"), F.collect_list(key).alias("keys")))
+    found = sets.select("set_key", short, "n", "doc_id", F.size("sketch").alias("size")).join(enough, "short")
+    found = found if exact else found.where("4 * shared >= size")
+    return stored(found.where("size(keys) > 0").select("set_key", "n", "doc_id", "keys"))
 
 
 def _full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -99,33 +106,35 @@ def _full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     sets = (docs.select("doc_id", "text", place.alias("place")).where("text is not null and doc_id is not null")
             .mapInArrow(compute, f"doc_id {kind}, set_key string, tokens binary"))
     return (sets.join(chosen.select("doc_id", "set_key"), ["doc_id", "set_key"], "left_semi")
-            .dropDuplicates(["set_key"]).select("set_key", "tokens").checkpoint())
+            .dropDuplicates(["set_key"]).select("set_key", "tokens").checkpoint())  # dealt by set_key for all joins
 
 
-def _linked(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """``component, other``: links between components within the cells of ``members``
-    (cell, set_key, component)."""
+def _joined(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """``old, new``: components that links join within the cells of ``members`` (cell, set_key,
+    component), each with one that stands for all joined with it there."""
 
     def solve(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(t, dtype=np.uint64) for t in table["tokens"].to_pylist()]
         own = table["component"].to_pylist()
         pairs = {(a, own[i]) for a, i in zip(own, link(sets, own, percent)) if a != own[i]}
-        return pa.table({"component": pa.array([a for a, _ in pairs], pa.string()),
-                         "other": pa.array([b for _, b in pairs], pa.string())})
+        return pa.table({"old": pa.array([a for a, _ in pairs], pa.string()),
+                         "new": pa.array([b for _, b in pairs], pa.string())})
 
-    return members.join(full, "set_key").groupBy("cell").applyInArrow(solve, "component string, other string")
+    return stored(members.join(full, "set_key").groupBy("cell").applyInArrow(solve, "old string, new string"))
 
 
-def _cells(members: DataFrame, most: int) -> DataFrame:
+def _cells(members: DataFrame, most: int, only: DataFrame | None = None) -> DataFrame:
     """Groups that span components, as cells of at most about ``most`` shingles. A larger group is
-    cut into blocks, and every pair of its blocks is a cell."""
+    cut into blocks, and every pair of its blocks is a cell. ``only`` restricts the groups."""
+    # Groups are summed up before anything else, so a frequent hash arrives as one row for each task.
     groups = members.groupBy("token").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n").alias("total"),
-        F.count("*").alias("rows"), F.sum(F.xxhash64("set_key").cast("decimal(20,0)")).alias("same"))
+        F.count("*").alias("rows"), F.sum(F.xxhash64("set_key").cast("decimal(20,0)")).alias("same")).where("low != high")
+    if only is not None:
+        groups = groups.join(only, "token", "left_semi")
     # Groups of the same sets need one look only.
-    groups = (groups.where("low != high").groupBy("rows", "total", "same").agg(F.min("token").alias("token"))
-              .select("token", F.when(F.col("total") > most, F.ceil(2 * F.col("total") / most)).otherwise(1)
-                      .alias("blocks")).checkpoint())
+    groups = stored(groups.groupBy("rows", "total", "same").agg(F.min("token").alias("token"))
+                    .select("token", F.when(F.col("total") > most, F.ceil(2 * F.col("total") / most)).otherwise(1).alias("blocks")))
     block = F.pmod(F.xxhash64("set_key", "token"), F.col("blocks"))
     return (members.join(groups, "token").withColumn("block", block)
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -133,7 +142,21 @@ def _cells(members: DataFrame, most: int) -> DataFrame:
                     "set_key", "component"))
 
 
-def similar_documents(docs: DataFrame, percent: int = 80, most_shingles: int = 2_000_000) -> DataFrame:
+def _renamed(members: DataFrame, names: DataFrame) -> DataFrame:
+    """``members`` with their components replaced as ``names`` (old, new) say; others stay."""
+    return (members.join(names, F.col("component") == F.col("old"), "left")
+            .withColumn("component", F.coalesce("new", "component")).drop("old", "new"))
+
+
+def _across_cells(joined: DataFrame) -> DataFrame:
+    """One name for all components that links of several cells join: ``old, new``."""
+    if joined.isEmpty():
+        return joined
+    found = connected_components(joined.select(F.col("old").alias("u"), F.col("new").alias("v")))
+    return stored(found.select(F.col("node").alias("old"), F.col("component").alias("new")).where("old != new"))
+
+
+def similar_documents(docs: DataFrame, percent: int = 80, most_shingles: int = 2_000_000, exact: bool = False) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (doc_id, text).
 
     Two documents are linked when their shared shingles are at least ``percent`` (80 or more) of all
@@ -143,41 +166,32 @@ def similar_documents(docs: DataFrame, percent: int = 80, most_shingles: int = 2
     ``most_shingles`` shingles at a time; larger groups are split, with the same result.
     """
     checkpoint_root(docs.sparkSession)
-    described = common.append_columns(docs.select("doc_id", "text"), "n int, set_key string, sketch array<long>",
-                                      _describe).drop("text").checkpoint()
-    sets = (described.where("n > 0").groupBy("set_key")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")).checkpoint())
-    chosen = _candidates(sets)
+    described = stored(common.append_columns(docs.select("doc_id", "text"), "n int, set_key string, sketch array<long>",
+                                             _describe(percent, exact)).drop("text"))
+    sets = stored(described.where("n > 0").groupBy("set_key")
+                  .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
+    chosen = _candidates(sets, exact)
     full = _full_sets(docs, chosen)
-    # First each set is compared under one of its hashes, which joins most copies.
-    keyed = chosen.where("size(keys) > 0").select("set_key", "n", F.explode("keys").alias("token"))
-    single = chosen.where("size(keys) > 0").select("set_key", "n", F.array_min("keys").alias("token"),
-                                                   F.col("set_key").alias("component"))
-    sizes = single.groupBy("token").agg(F.sum("n").alias("total"), F.count("*").alias("rows")).where("rows > 1").checkpoint()
+    # First each set is compared under one of its hashes, which joins most copies. It is in one cell
+    # only, so the names found there hold everywhere.
+    single = chosen.select("set_key", "n", F.array_min("keys").alias("token"), F.col("set_key").alias("component"))
+    sizes = stored(single.groupBy("token").agg(F.sum("n").alias("total"), F.count("*").alias("rows")).where("rows > 1"))
     block = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("total") / most_shingles))
-    links = _linked(single.join(sizes, "token").select(F.xxhash64("token", block).alias("cell"), "set_key", "component"),
-                    full, percent).checkpoint()
-    # Then one set of each component, and at last all sets, of the groups that still span several.
-    # Groups in which every set stood for its own component are finished after the first of the two.
-    for representatives in (True, False):
-        component = F.coalesce("label", "set_key").alias("component")
-        labels = connected_components(links.select(F.col("component").alias("u"), F.col("other").alias("v")))
-        members = (keyed.join(labels.select(F.col("node").alias("set_key"), F.col("component").alias("label")), "set_key", "left")
-                   .select("token", "set_key", "n", component).checkpoint())
-        if representatives:
-            members = members.groupBy("token", "component").agg(
-                F.min(F.struct("set_key", "n")).alias("s"), F.count("*").alias("sets")).checkpoint()
-            crowded = members.where("sets > 1").select("token").distinct()
-            members = members.select("token", "component", "s.*")
-        else:
-            members = members.join(crowded, "token", "left_semi")
-        links = links.unionByName(_linked(_cells(members, most_shingles), full, percent)).checkpoint()
-    labels = connected_components(links.select(F.col("component").alias("u"), F.col("other").alias("v"))).checkpoint()
-    linked = labels.select(F.col("node").alias("set_key"), "component").join(sets.select("set_key", "doc_id"), "set_key")
-    least = linked.groupBy("component").agg(F.min("doc_id").alias("least")).checkpoint()
-    named = (sets.select("set_key", F.col("doc_id").alias("first")).join(labels.withColumnRenamed("node", "set_key"), "set_key", "left")
-             .join(least, "component", "left").select("set_key", F.coalesce("least", "first").alias("component_id")).checkpoint())
-    return (described.select("doc_id", "n", "set_key").join(named, "set_key", "left")
+    first = _joined(single.join(sizes, "token").select(F.xxhash64("token", block).alias("cell"), "set_key", "component"), full, percent)
+    # Then one set of each component is compared in every group that spans several components.
+    members = stored(_renamed(chosen.select("set_key", "n", F.explode("keys").alias("token"), F.col("set_key").alias("component")), first))
+    few = stored(members.groupBy("token", "component").agg(F.min(F.struct("set_key", "n")).alias("s"), F.count("*").alias("sets")))
+    second = _across_cells(_joined(_cells(few.select("token", "component", "s.*"), most_shingles), full, percent))
+    # At last all sets, in groups that still span several components and had more sets than were compared.
+    crowded = few.where("sets > 1").select("token").distinct()
+    third = _across_cells(_joined(_cells(_renamed(members, second), most_shingles, crowded), full, percent))
+    named = sets.select("set_key", "doc_id", F.col("set_key").alias("component"))
+    for names in (first, second, third):
+        named = _renamed(named, names)
+    named = stored(named)
+    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return (described.select("doc_id", "n", "set_key")
+            .join(named.join(least, "component").select("set_key", "component_id"), "set_key", "left")
             .select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 

@@ -1,13 +1,17 @@
-"""Finds linked sets within one group, with a signature tree.
+"""Finds linked sets within one group, with signature trees.
 
 Leaves hold a few sets each. Every node has the bitmaps of its sets OR-combined and the range of
 their sizes, which bound how much any set below it can overlap with one below another node. A
 traversal of node pairs skips those whose bound is too low, and those whose sets are already in
 one component.
+
+Linked sets are of similar size, so each tree holds only sets of one band of sizes. Its bitmaps are
+as wide as these need, and one very long set doesn't widen those of short ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
@@ -56,8 +60,25 @@ def link(sets: list[np.ndarray], components: list, percent: int = 80) -> list[in
     first: dict = {}
     for i, c in enumerate(components):
         root[i] = first.setdefault(c, i)
-    width = 1 << max(6, (16 * max(map(len, sets), default=1)).bit_length())
-    order = sorted((i for i in range(len(sets)) if len(sets[i])), key=lambda i: (sets[i][:4].tolist(), len(sets[i])))
+    for band in _bands(sets, percent):
+        _link_band(sets, band, find, root, percent)
+    return [find(i) for i in range(len(sets))]
+
+
+def _bands(sets: list[np.ndarray], percent: int) -> list[list[int]]:
+    """Positions of the sets by the number of binary digits of their size. A set that may be linked
+    with larger ones of the next band is in both."""
+    bands: dict[int, list[int]] = {}
+    for i, n in enumerate(map(len, sets)):
+        for digits in {n.bit_length(), (100 * n // percent).bit_length()} if n else ():
+            bands.setdefault(digits, []).append(i)
+    return list(bands.values())
+
+
+def _link_band(sets: list[np.ndarray], band: list[int], find: Callable[[int], int], root: list[int], percent: int) -> None:
+    """Join the linked sets of a band in ``root``, by a traversal of its tree."""
+    width = 1 << max(6, (16 * max(len(sets[i]) for i in band)).bit_length())
+    order = sorted(band, key=lambda i: (sets[i][:4].tolist(), len(sets[i])))
     level = [_leaf(i, sets[i], width) for i in order]
     while len(level) > 1:
         level = [_Node(part, [i for c in part for i in c.members])
@@ -96,4 +117,3 @@ def link(sets: list[np.ndarray], components: list, percent: int = 80) -> list[in
         shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
         if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
             root[find(i)] = find(j)
-    return [find(i) for i in range(len(sets))]
