@@ -98,8 +98,6 @@ def _link_band(sets: list[np.ndarray], band: list[int], find: Callable[[int], in
                 todo += combinations(a.children, 2)
                 todo += [(c, c) for c in a.children if c.children]
             continue
-        if whole(a) and whole(b) and find(a.members[0]) == find(b.members[0]):
-            continue
         # Linked sets overlap in percent / (100 + percent) of their sizes' sum, and the smaller
         # has at least percent of the larger one's size.
         if 100 * a.largest < percent * b.smallest or 100 * b.largest < percent * a.smallest:
@@ -107,6 +105,8 @@ def _link_band(sets: list[np.ndarray], band: list[int], find: Callable[[int], in
         most = (a.bits & b.bits).bit_count() + min(a.excess, b.excess)
         if (100 + percent) * most < percent * (a.smallest + b.smallest):
             continue
+        if find(a.members[0]) == find(b.members[0]) and whole(a) and whole(b):
+            continue
         if a.children or b.children:
             # A node above a single set has as many members as a leaf, but only the node can be opened.
             first_larger = (len(a.members), len(a.children)) >= (len(b.members), len(b.children))
