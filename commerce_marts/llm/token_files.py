@@ -11,12 +11,14 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,7 @@ from commerce_marts.llm.bpe import Vocabulary
 from commerce_marts.session import checkpoint_root
 
 BATCH = 64  # sequences in a record batch
+SLICE_BYTES = 8_000_000  # texts that are encoded together
 
 
 def _filesystem(folder: str) -> tuple[fs.FileSystem, str]:
@@ -101,7 +104,7 @@ class SequenceFile:
 
 
 class SpacedWords(common.WordTable):
-    """Ids of the words between ASCII white space, given as UTF-8.
+    """Ids of the words between ASCII white space.
 
     Words that differ in the case of A to Z or in closing punctuation share their encoding.
     """
@@ -109,23 +112,50 @@ class SpacedWords(common.WordTable):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__(self.encode)
         self.vocabulary = vocabulary
-        self.special = re.compile("|".join(re.escape(s.lower()) for s in vocabulary.special) or "(?!)")
-
-    def parts(self, word: str) -> tuple[str, ...]:
-        """Parts of a word that are encoded alike wherever they stand."""
-        lowered = word.lower() if word.isascii() else word
-        if self.special.search(lowered):
-            return (word,)
-        stem = lowered.rstrip(punctuation)
-        # Only a letter or digit is sure to end a piece before the punctuation.
-        if len(stem) < len(word) and stem[-1:].isalnum() and stem[-1] < "\u0250":
-            return stem, lowered[len(stem):]
-        return (lowered,)
-
-    def encode(self, words: list[bytes]) -> list[bytes]:
-        table, parts = self.vocabulary.words, [self.parts(w.decode()) for w in words]
-        table.learn(parts)
-        return [b"".join(map(table.__getitem__, p)) for p in parts]
+        self.parts = common.WordTable(self.encode_parts, vocabulary.words.limit)
+        self.special = "|".join(re.escape(s.lower()) for s in vocabulary.special)
+
+    def encode_parts(self, parts: list[str]) -> Iterator[bytes]:
+        """Ids of parts that are encoded alike wherever they stand."""
+        model = self.vocabulary.tokenizer.model
+        plain = [p.isascii() and p.islower() and p.isalpha() for p in parts]
+        others = iter(self.vocabulary.encode_words([p for p, simple in zip(parts, plain) if not simple]))
+        for part, simple in zip(parts, plain):
+            # The vocabulary's file neither changes nor cuts such words, so its model takes them directly.
+            yield array("I", [t.id for t in model.tokenize(part)]).tobytes() if simple else next(others)
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        stems = [w.rstrip(punctuation) for w in words]
+        special = re.compile(self.special or "(?!)")
+        for k, (word, stem) in enumerate(zip(words, stems)):
+            # Only a letter or digit is sure to end a piece before the punctuation.
+            if not stem or len(stem) < len(word) and (not stem[-1].isalnum() or stem[-1] >= "\u0250" or special.search(word.lower())):
+                stems[k] = word
+        ends = [w[len(s):] for w, s in zip(words, stems)]
+        self.parts.learn([stems, ends])
+        return [self.parts[a] + self.parts[b] if b else self.parts[a] for a, b in zip(stems, ends)]
+
+
+def encode_texts(texts: pa.Array, table: SpacedWords, end: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in one run, each text followed by ``end``, and how many each text has.
+
+    Arrow splits the texts and numbers their distinct words. Only these are looked up or encoded;
+    their ids are then copied to every place where the word stands."""
+    texts = pc.fill_null(texts, "")
+    lowered = pc.ascii_lower(texts)
+    if not (table.special and pc.any(pc.match_substring_regex(lowered, table.special)).as_py()):
+        texts = lowered  # special tokens count only in their own case
+    words = pc.ascii_split_whitespace(texts)
+    numbered = words.flatten().dictionary_encode()
+    distinct = numbered.dictionary.to_pylist()
+    table.learn([distinct])
+    ids = pa.array([*map(table.__getitem__, distinct), end], pa.large_binary())
+    ends = np.cumsum(words.value_lengths().to_numpy())
+    places = np.insert(numbered.indices.to_numpy(), ends, len(distinct))
+    _, offsets, data = ids.take(pa.array(places)).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(places) + 1)
+    return (np.frombuffer(data, "<u4", offsets[-1] // 4),
+            np.diff(offsets[ends + np.arange(1, len(texts) + 1)], prepend=0) // 4)
 
 
 def write_sequences(docs: DataFrame, vocabulary: Vocabulary, folder: str, end_id: int,
@@ -146,23 +176,17 @@ def write_sequences(docs: DataFrame, vocabulary: Vocabulary, folder: str, end_id
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, end = shared.value, np.array([end_id], "<u4").tobytes()
-        name = f"{run_folder}/part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.arrow"
+        name = f"{run_folder}/part-{TaskContext.get().partitionId():010d}-{uuid.uuid4().hex}.arrow"
         out, start = None, 0
         for batch in batches:
-            for part in common.slices(batch, "text"):
+            for part in common.slices(batch, "text", SLICE_BYTES):
                 out = out or SequenceWriter(name, length, width)
-                texts = part["text"].cast(pa.binary()).to_numpy(zero_copy_only=False)
-                words = [(t or b"").split() for t in texts]
-                table.learn(words)
-                sizes = []
-                for own in words:
-                    ids = np.frombuffer(b"".join([*map(table.__getitem__, own), end]), "<u4")
-                    out.add(ids.astype(width))
-                    sizes.append(len(ids))
-                starts = list(accumulate(sizes, initial=start))
-                start = starts.pop()
-                yield pa.record_batch([part["doc_id"], pa.array([name] * len(sizes)), pa.array(starts, pa.int64()),
-                                       pa.array(sizes, pa.int64())], names=["doc_id", "file", "file_start", "n_tokens"])
+                ids, sizes = encode_texts(part["text"], table, end)
+                out.add(ids.astype(width))
+                starts = start + np.cumsum(sizes) - sizes
+                start += len(ids)
+                yield pa.record_batch([part["doc_id"], pa.array([name] * len(sizes)), pa.array(starts), pa.array(sizes)],
+                                      names=["doc_id", "file", "file_start", "n_tokens"])
         if out:
             out.close()
 
