@@ -75,7 +75,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     the executors. A larger benchmark is scanned in several passes, with the same result.
     """
     checkpoint_root(docs.sparkSession)
-    benchmark = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
+    benchmark = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null").distinct()
     passes = max(1, math.ceil((benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) / most_chars))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     for k in range(passes):

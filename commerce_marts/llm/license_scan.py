@@ -7,8 +7,10 @@ parts locates candidates; bounded-error matching then verifies the edits and giv
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right, insort
 from typing import NamedTuple
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,13 +69,16 @@ class _Search:
                 found[s] = (0, s + size)
             else:
                 near.add(s)
+        known = sorted(found)
         for s in sorted(near) if slack else ():
-            if any(a - slack <= s < b for a, (_, b) in found.items() if abs(a - s) <= size + slack):
+            beside = known[bisect_left(known, s - size - slack):bisect_right(known, s + slack)]
+            if any(s < found[a][1] for a in beside):
                 continue
             m = self.pattern.search(line, max(0, s - slack - 1), s + size + slack + 1)
             # Versions are told apart by their digits, which an edit must not change.
             if m and m.start() not in found and re.findall(rb"\d+", m[0]) == self.digits:
                 found[m.start()] = (sum(m.fuzzy_counts), m.end())
+                insort(known, m.start())
         return found
 
 
@@ -90,10 +95,11 @@ def find_licenses(docs: DataFrame, notices: tuple[Notice, ...] = BASE_NOTICES +
             line = b" %s " % b" ".join(words)
             found = [(start, *match, s.notice) for s in searches for start, match in s(line).items()]
             places = common.folded_positions(text) if found else []
+            blanks = np.flatnonzero(np.frombuffer(line, np.uint8) == 32) if found else []
             counts.append(len(words))
             own = []
             for start, edits, end, notice in sorted(found):
-                first, last = (line.count(b" ", 0, k) - 1 for k in (start, end))
+                first, last = (int(k) - 1 for k in np.searchsorted(blanks, (start, end)))
                 own.append({"phrase": notice.phrase, "label": notice.label, "edits": edits, "first_word": first,
                             "start": places[first][0], "end": places[last][1]})
             matches.append(own)
