@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_marts.llm import bpe, common, decontamination, jaccard_join, quality_classifier, secret_scan
@@ -16,10 +16,17 @@ from commerce_marts.session import checkpoint_root
 from commerce_marts.sources.tables import read_table
 
 
+def _put_aside(docs: DataFrame, *results: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with columns that are named like results renamed, and all columns as they were."""
+    aside = {c: f"__own_{c}" for c in docs.columns if c.lower() in results}
+    return docs.withColumnsRenamed(aside), [F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns]
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality classifier accepts. Without any label all are accepted."""
     model = quality_classifier.learn_quality(docs, read_table(spark, base, "labels"))
-    return quality_classifier.score_quality(docs, model).where("score >= 0.5").select(docs.columns)
+    docs, own = _put_aside(docs, "score")
+    return quality_classifier.score_quality(docs, model).where("score >= 0.5").select(own)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -34,8 +41,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    found = decontamination.find_contamination(docs, read_table(spark, base, "benchmark"))
-    return found.where("size(hits) = 0").select(docs.columns)
+    docs, own = _put_aside(docs, "hits", "items", "n_words")
+    return decontamination.find_contamination(docs, read_table(spark, base, "benchmark")).where("size(hits) = 0").select(own)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
