@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commerce_marts.plans import (analyst_marts, approx, buyers, customers, forecast, geo, learning, loads, publish,
+from commerce_marts.plans import (analyst_marts, approx, backlog, buyers, customers, forecast, geo, learning, loads, publish,
                                   quality, rates, retention, reviews, sales, staging, views)
 from commerce_marts.streaming import orders as order_streams
 from commerce_marts.streaming import rates as rate_streams
@@ -41,6 +41,8 @@ JOBS: dict[str, Job] = {
     "customer_profile_mart": analyst_marts.customer_profile_mart,
     "persistent_model_views": views.persistent_model_views,
     "expired_pii_purge": retention.expired_pii_purge,
+    "daily_order_backlog": backlog.daily_order_backlog,
+    "crm_person_contacts": customers.crm_person_contacts,
     "category_demand_forecast": forecast.category_demand_forecast,
     "review_complaint_words": reviews.review_complaint_words,
     "rates_json_flatten": rates.rates_json_flatten,

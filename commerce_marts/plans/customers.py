@@ -16,6 +16,7 @@ from commerce_marts.functions.privacy import (city_level_address, format_address
 from commerce_marts.functions.text import fold_accents
 from commerce_marts.operators.components import connected_components
 from commerce_marts.operators.dedup import dedup_keep_first
+from commerce_marts.plans import facts
 from commerce_marts.plans.staging import TRIM_SQL, stage_customer_pii, staging_ctes
 from commerce_marts.session import checkpoint_root, job_output, stored
 from commerce_marts.sources.catalog import publish_restricted, publish_table
@@ -78,6 +79,41 @@ def dim_customers_crm(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(table)
 
 
+def person_contacts(spark: SparkSession, base: str) -> DataFrame:
+    """One current contact record per person from the personal data under all their customer ids.
+
+    Name, e-mail and phone each come from the id that ordered last among those that have them; the
+    address comes with its city and state from one id. Ids without orders come last, ties go to the
+    greatest id. Everything is picked in one aggregation per person, combined on the map side."""
+    pii = stage_customer_pii(read_table(spark, base, "customer_pii")).distinct()
+    last = (facts.orders(spark, base, "customer_id", "order_purchase_timestamp").groupBy("customer_id")
+            .agg(F.max("order_purchase_timestamp").alias("last")))
+    newest = F.struct("last", "customer_id")  # NULL is the smallest
+    latest = lambda c, value: F.max_by(value, F.when(F.col(c) != "", newest))
+    place = F.struct("home_address", "original_city", "original_state")
+    return (pii.join(facts.customers(spark, base, "customer_unique_id"), "customer_id").join(last, "customer_id", "left")
+            .groupBy("customer_unique_id")
+            .agg(*(latest(c, F.col(c)).alias(c) for c in ("real_name", "email", "phone_number")),
+                 latest("home_address", place).alias("place"), F.count_distinct("customer_id").alias("customer_ids"))
+            .select("customer_unique_id", "real_name", "email", "phone_number", "place.*", "customer_ids"))
+
+
+def crm_person_contacts(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the contact records to the restricted database, so that marketing writes to each
+    person once."""
+    return spark.table(publish_restricted(person_contacts(spark, base), "crm_person_contacts"))
+
+
+_CLEAN_PII = ", ".join(f"{'lower' if c == 'email' else ''}({TRIM_SQL.format(c)}) AS {c}" for c in CLEAR_COLUMNS[1:])
+_FIRST = "first({0} ORDER BY last DESC NULLS LAST, customer_id DESC) FILTER ({1} != '') AS {0}"
+CRM_PERSON_CONTACTS_SQL = (
+    f"WITH p AS (SELECT DISTINCT customer_id, {_CLEAN_PII} FROM customer_pii), "
+    "c AS (SELECT DISTINCT customer_id, customer_unique_id FROM customer_places), "
+    "l AS (SELECT customer_id, max(order_purchase_timestamp) AS last FROM order_headers GROUP BY 1) "
+    "SELECT customer_unique_id, " + ", ".join(_FIRST.format(c, c if c in CLEAR_COLUMNS[1:4] else "home_address") for c in CLEAR_COLUMNS[1:])
+    + ", count(DISTINCT customer_id) AS customer_ids FROM p JOIN c USING (customer_id) LEFT JOIN l USING (customer_id) GROUP BY 1")
+
+
 def address_city_level(spark: SparkSession, base: str) -> DataFrame:
     staged = stage_customer_pii(read_table(spark, base, "customer_pii"))
     return staged.select("customer_id",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from commerce_marts.plans import analyst_marts, buyers, customers, geo, loads, quality, rates, reviews, sales, staging
+from commerce_marts.plans import analyst_marts, backlog, buyers, customers, geo, loads, quality, rates, reviews, sales, staging
 from oracle import assert_same_rows, duckdb_over
 
 CASES = [
@@ -68,6 +68,8 @@ CASES = [
     ("seller_review_scores", sales.seller_review_scores, sales.SELLER_REVIEW_SCORES_SQL),
     ("customer_order_gaps", buyers.customer_order_gaps, buyers.CUSTOMER_ORDER_GAPS_SQL),
     ("category_cross_sell", buyers.category_cross_sell, buyers.CATEGORY_CROSS_SELL_SQL),
+    ("daily_order_backlog", backlog.daily_order_backlog, backlog.DAILY_ORDER_BACKLOG_SQL),
+    ("crm_person_contacts", customers.crm_person_contacts, customers.CRM_PERSON_CONTACTS_SQL),
     ("sales_fact_mart", analyst_marts.sales_fact_mart, analyst_marts.SALES_FACT_MART_SQL),
     ("customer_profile_mart", analyst_marts.customer_profile_mart, analyst_marts.CUSTOMER_PROFILE_MART_SQL),
     ("seller_capacity_peaks", sales.seller_capacity_peaks, sales.SELLER_CAPACITY_PEAKS_SQL),
