@@ -2,19 +2,21 @@
 
 The rules are regular expressions. They are compiled together: their syntax trees give a
 nondeterministic automaton, subset construction makes it deterministic, and minimisation
-shrinks it. Its transition arrays then scan each text once, byte by byte, and tell which rules
-match somewhere in it. It is a filter: the exact spans come from the regular expression of each
-rule it reports, run over that text again.
+shrinks it. Its transition arrays then scan each text once, from its end to its beginning, and
+tell every place where a match of any rule begins. A rule's regular expression only extends a
+match from such a place to its end, so no text is searched a second time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from operator import length_hint
 from re import _constants as op
 from re import _parser as syntax
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +93,17 @@ class _Fragments:
             start = end
         return start
 
+    def turn_round(self) -> None:
+        """Make the automaton read its texts backwards."""
+        moves: list[list] = [[] for _ in self.moves]
+        empty: list[list[int]] = [[] for _ in self.empty]
+        for s, (out, silent) in enumerate(zip(self.moves, self.empty)):
+            for among, t in out:
+                moves[t].append((among, s))
+            for t in silent:
+                empty[t].append(s)
+        self.moves, self.empty = moves, empty
+
     @staticmethod
     def _bytes(kind, value, any_case: bool) -> frozenset[int]:
         found: set[int] = set()
@@ -106,23 +119,20 @@ class _Fragments:
 
 
 class RuleAutomaton:
-    """Transition arrays that find, in one pass over the bytes, which rules match a text."""
+    """Transition arrays that find, in one pass over a text, where matches of all rules begin."""
 
     def __init__(self, rules: tuple[Rule, ...]):
         self.rules = rules
         self.patterns = [re.compile(r.pattern) for r in rules]
         parts = _Fragments()
-        origin = parts.state()
-        ends = {}
-        for i, rule in enumerate(rules):
-            start = parts.state()
-            parts.empty[origin].append(start)
-            ends[parts.add(self._shortest(syntax.parse(rule.pattern), rule), start)] = i
+        starts = [parts.state() for _ in rules]
+        ends = {parts.add(self._shortest(syntax.parse(r.pattern), r), s) for r, s in zip(rules, starts)}
+        parts.turn_round()
         sets = {s for moves in parts.moves for s, _ in moves}
         kinds: dict[frozenset, int] = {}
         self.byte_class = bytes(kinds.setdefault(frozenset(s for s in sets if b in s), len(kinds))
                                 for b in range(256))
-        self._determinise(parts, origin, ends, [self.byte_class.index(k) for k in range(len(kinds))])
+        self._determinise(parts, ends, starts, [self.byte_class.index(k) for k in range(len(kinds))])
         self._minimise()
 
     @staticmethod
@@ -137,7 +147,7 @@ class RuleAutomaton:
             return [*before, (kind, (times, times, value[2]))]
         return [*before, (kind, value)]
 
-    def _determinise(self, parts: _Fragments, origin: int, ends: dict[int, int], samples: list[int]) -> None:
+    def _determinise(self, parts: _Fragments, origins: set[int], found: list[int], samples: list[int]) -> None:
         def closure(states: set[int]) -> frozenset[int]:
             todo = list(states)
             while todo:
@@ -147,12 +157,12 @@ class RuleAutomaton:
                         todo.append(s)
             return frozenset(states)
 
-        first = closure({origin})
+        first = closure(origins)
         numbers, todo = {first: 0}, [first]
         self.moves: list[list[int]] = []
-        self.reports: list[int] = []
+        self.reports: list[tuple[int, ...]] = []
         for states in todo:  # grows while it is read
-            self.reports.append(sum(1 << i for end, i in ends.items() if end in states))
+            self.reports.append(tuple(i for i, s in enumerate(found) if s in states))
             row = []
             for b in samples:
                 after = closure({t for s in states for among, t in parts.moves[s] if b in among} | first)
@@ -174,27 +184,36 @@ class RuleAutomaton:
             count = len(seen)
         sample = {b: s for s, b in reversed(list(enumerate(block)))}
         # Reporting states get the highest numbers, so that one comparison tells them.
-        order = sorted(sample, key=lambda b: (self.reports[sample[b]] > 0, sample[b] != 0))
+        order = sorted(sample, key=lambda b: (self.reports[sample[b]] != (), sample[b] != 0))
         place = {b: i for i, b in enumerate(order)}
         self.start = place[block[0]]
         reports = [self.reports[sample[b]] for b in order]
         self.moves = [[place[block[t]] for t in self.moves[sample[b]]] for b in order]
         self.reports, self.quiet = reports, sum(not r for r in reports)
 
-    def rules_in(self, text: str) -> int:
-        """Bits of the rules that match somewhere in the text."""
-        moves, quiet, state, found = self.moves, self.quiet, self.start, 0
-        for kind in text.encode("utf-8", "replace").translate(self.byte_class):
+    def starts(self, text: str) -> Iterator[tuple[int, tuple[int, ...]]]:
+        """Every place in the text where matches begin, in order, with the numbers of their rules."""
+        # One byte for each code point; all that aren't ASCII are alike to the rules.
+        codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), 128).astype(np.uint8)
+        moves, quiet, state, found = self.moves, self.quiet, self.start, []
+        left = iter(codes[::-1].tobytes().translate(self.byte_class))
+        for kind in left:
             state = moves[state][kind]
             if state >= quiet:
-                found |= self.reports[state]
-        return found
+                found.append((length_hint(left), state))
+        return ((at, self.reports[state]) for at, state in reversed(found))
 
     def spans(self, text: str | None) -> list[tuple[int, int, int]]:
         """(start, rule number, end) of every secret, in code points, by start and then rule."""
-        found = self.rules_in(text) if text else 0
-        return sorted((m.start(), i, m.end()) for i, (rule, pattern) in enumerate(zip(self.rules, self.patterns))
-                      if found >> i & 1 for m in pattern.finditer(text) if len(m[rule.group]) >= rule.least)
+        done, found = [0] * len(self.rules), []
+        for start, rules in self.starts(text or ""):
+            for i in rules:
+                if start >= done[i]:
+                    match = self.patterns[i].match(text, start)
+                    done[i] = match.end()
+                    if len(match[self.rules[i].group]) >= self.rules[i].least:
+                        found.append((start, i, match.end()))
+        return found
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
