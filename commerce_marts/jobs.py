@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commerce_marts.plans import (analyst_marts, approx, backlog, buyers, customers, forecast, geo, learning, loads, publish,
-                                  quality, rates, retention, reviews, sales, staging, views)
+from commerce_marts.plans import (analyst_marts, anonymous_release, approx, backlog, buyers, customers, forecast, geo, learning,
+                                  loads, publish, quality, quarantine, rates, retention, reviews, sales, staging, views)
 from commerce_marts.streaming import orders as order_streams
 from commerce_marts.streaming import rates as rate_streams
 from commerce_marts.streaming import reviews as review_streams
@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "load_counts": loads.load_counts,
     "core_marts_publish": publish.core_marts_publish,
     "validated_mart_build": publish.validated_mart_build,
+    "quarantined_mart_build": quarantine.quarantined_mart_build,
     "sales_fact_mart": analyst_marts.sales_fact_mart,
     "customer_profile_mart": analyst_marts.customer_profile_mart,
     "persistent_model_views": views.persistent_model_views,
@@ -75,6 +76,7 @@ JOBS: dict[str, Job] = {
     "review_text_engagement": sales.review_text_engagement,
     "seller_review_scores": sales.seller_review_scores,
     "customer_order_gaps": buyers.customer_order_gaps,
+    "k_anonymous_customer_release": anonymous_release.k_anonymous_customer_release,
     "category_cross_sell": buyers.category_cross_sell,
     "seller_capacity_peaks": sales.seller_capacity_peaks,
     "geolocation_coordinate_outliers": geo.geolocation_coordinate_outliers,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from commerce_marts.plans import analyst_marts, backlog, buyers, customers, geo, loads, quality, rates, reviews, sales, staging
+from commerce_marts.plans import (analyst_marts, anonymous_release, backlog, buyers, customers, geo, loads, quality, quarantine, rates,
+                                  reviews, sales, staging)
 from oracle import assert_same_rows, duckdb_over
 
 CASES = [
@@ -20,6 +21,9 @@ CASES = [
      customers.CUSTOMER_IDENTITY_GROUPS_SQL),
     ("pii_leak_scan", customers.pii_leak_scan, customers.PII_LEAK_SCAN_SQL),
     ("quality_report", quality.quality_report, quality.QUALITY_REPORT_SQL),
+    ("quarantined_mart_build", quarantine.quarantined_mart_build, quarantine.QUARANTINED_MART_BUILD_SQL),
+    ("k_anonymous_customer_release", anonymous_release.k_anonymous_customer_release,
+     anonymous_release.K_ANONYMOUS_CUSTOMER_RELEASE_SQL),
     ("not_null_failures", quality.not_null_failures, quality.NOT_NULL_FAILURES_SQL),
     ("duplicate_key_values", quality.duplicate_key_values, quality.DUPLICATE_KEY_VALUES_SQL),
     ("unaccepted_values", quality.unaccepted_values, quality.UNACCEPTED_VALUES_SQL),
